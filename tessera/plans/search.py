@@ -68,11 +68,11 @@ WHERE list_has_any({_TOKENS}, ['death', 'life'])
 _ROW_GAPS = f"""
   SELECT rid, id, min(abs(a.p - b.p)) AS gap
   FROM (SELECT rid, id, unnest(list_filter(
-          list_transform(toks, (t, i) -> CASE WHEN t = 'life' THEN i END),
-          x -> x IS NOT NULL)) AS p FROM docs) a
+          list_transform(toks, lambda t, i: CASE WHEN t = 'life' THEN i END),
+          lambda x: x IS NOT NULL)) AS p FROM docs) a
   JOIN (SELECT rid AS rid2, unnest(list_filter(
-          list_transform(toks, (t, i) -> CASE WHEN t = 'about' THEN i END),
-          x -> x IS NOT NULL)) AS p FROM docs) b ON a.rid = b.rid2
+          list_transform(toks, lambda t, i: CASE WHEN t = 'about' THEN i END),
+          lambda x: x IS NOT NULL)) AS p FROM docs) b ON a.rid = b.rid2
   GROUP BY rid, id
 """
 
