@@ -124,3 +124,78 @@ FROM (SELECT movie_id,
                   ELSE substr(genre, 1, strpos(genre, '|') - 1) END AS first_genre
       FROM movies)
 """
+
+
+MOVIES_SCHEMA = "movie_id bigint, name string, genre string"
+RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, timestamp bigint"
+
+
+def import_ratings_text(spark: SparkSession, movies_path: str, ratings_path: str,
+                        sep: str = "%") -> DataFrame:
+    """Load the catalogue and ratings from headerless delimited text under
+    declared schemas, register them as the ``movies`` and ``ratings`` views
+    for SQL, and return the ratings.  Empty fields load as NULL."""
+    from tessera.sources.delimited import scan_delimited
+    movies = scan_delimited(spark, movies_path, MOVIES_SCHEMA, sep)
+    ratings = scan_delimited(spark, ratings_path, RATINGS_SCHEMA, sep)
+    movies.createOrReplaceTempView("movies")
+    ratings.createOrReplaceTempView("ratings")
+    return ratings
+
+
+def export_movies_csv(spark: SparkSession, movies: DataFrame, path: str) -> DataFrame:
+    """Write the catalogue as standard headerless CSV (quoted where needed,
+    CR LF line ends, no trimming), replacing the folder, and read it back."""
+    from tessera.sources.delimited import read_csv_back, sink_csv
+    sink_csv(movies.select("movie_id", "name", "genre"), path)
+    return read_csv_back(spark, path, MOVIES_SCHEMA)
+
+
+def movies_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the movie catalogue as CSV and return what a reader gets back."""
+    from tessera.session import fresh_dir
+    return export_movies_csv(spark, read_table(spark, data_dir, "movies"),
+                             fresh_dir(spark, "movies-csv"))
+
+
+def ratings_script_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole ratings and search script: run the count, top-list, pair
+    and text-search queries and write each result as CSV into its own
+    folder.  Returns one row per output: query name, folder and the number
+    of rows read back from it."""
+    from pyspark.sql import functions as F
+
+    from tessera.plans import search
+    from tessera.session import fresh_dir
+    from tessera.sources.delimited import sink_csv
+
+    root = fresh_dir(spark, "ratings-script")
+    steps = [
+        ("well_rated_movie_count", well_rated_movie_count),
+        ("most_reviewed_movies", most_reviewed_movies),
+        ("top_rated_movies", top_rated_movies),
+        ("top_rated_popular_movies", top_rated_popular_movies),
+        ("common_interest_pairs", common_interest_pairs),
+        ("common_interest_pair_count", common_interest_pair_count),
+        ("overview_any_term_count", search.overview_any_term_count),
+        ("overview_near_ids", search.overview_near_ids),
+        ("overview_far_ids", search.overview_far_ids),
+    ]
+    summaries = []
+    for name, job in steps:
+        folder = f"{root}/{name}"
+        sink_csv(job(spark, data_dir), folder)
+        back = spark.read.text(folder)
+        summaries.append(back.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("query"), F.lit(folder).alias("folder"), "rows"))
+    out = summaries[0]
+    for s in summaries[1:]:
+        out = out.unionByName(s)
+    return out
+
+
+MOVIES_AS_TABLE_SQL = """
+SELECT movie_id, nullif(name, '') AS name, nullif(genre, '') AS genre FROM movies
+"""
+
+RATINGS_AS_TABLE_SQL = "SELECT user_id, movie_id, rating, timestamp FROM ratings"

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ratings as R
 from tessera.operators import text as T
-from tessera.session import read_table
+from tessera.session import fresh_dir, read_table
+from tessera.sources import delimited as D
 
 
 def overview_any_term_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +110,34 @@ BIGRAM_DISTINCT_YEARS_SQL = """
 SELECT bigram, list_sort(list_distinct(list(year))) AS years, count(*) AS year_rows
 FROM bigrams WHERE count >= 50 GROUP BY bigram
 """
+
+
+def write_postings(postings: DataFrame, path: str) -> None:
+    """Save postings as Parquet sorted by term.  Sorting on
+    ``(term, id, pos)`` lets the range partitioner split a very frequent
+    term across tasks while the files stay in term order."""
+    postings.orderBy("term", "id", "pos").write.mode("errorifexists").parquet(path)
+
+
+def overview_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenise every summary into ``(id, term, pos)``, save it sorted by
+    term, and return the saved table."""
+    path = fresh_dir(spark, "postings")
+    write_postings(T.term_positions(read_table(spark, data_dir, "overviews")), path)
+    return spark.read.parquet(path)
+
+
+BIGRAM_SCHEMA = "bigram string, year string, count int, books int"
+
+
+def read_bigram_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Every tab-separated bigram file matched by ``pattern`` as one table;
+    unparsable fields become NULL and quotes are ordinary characters."""
+    return D.scan_glob(spark, pattern, BIGRAM_SCHEMA, "\t")
+
+
+def top_bigrams_from_files(spark: SparkSession, pattern: str, out_dir: str) -> DataFrame:
+    """Read yearly bigram files, rank bigrams by appearances per book, and
+    write the top ten as tab-separated text; returns the written rows."""
+    D.sink_tsv(T.top_bigrams(read_bigram_files(spark, pattern)), out_dir)
+    return D.scan_glob(spark, out_dir, "bigram string, avg_appear double", "\t")

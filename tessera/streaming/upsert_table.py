@@ -1,0 +1,30 @@
+"""A keyed summary table that streaming jobs upsert into.
+
+Each micro-batch writes the rows it changed into its own ``batch_id=<n>``
+partition, overwriting only that partition, so a batch replayed after a
+failure rewrites the same files instead of adding a second copy.  The
+current table is the latest version of each key (merge on read); readers
+never see a half-written batch because Spark commits each partition write
+as a whole.  Writes cost the changed keys only, never the whole table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def upsert_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Record the rows of one micro-batch as the newest version of their keys."""
+    (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+
+
+def read_current(spark: SparkSession, path: str, keys: list[str],
+                 columns: list[str]) -> DataFrame:
+    """The newest version of every key."""
+    versions = spark.read.parquet(path)
+    latest = versions.groupBy(*keys).agg(
+        F.max_by(F.struct(*columns), F.col("batch_id")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns])
