@@ -14,6 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import recode_category
+
+# Display group of each first-listed genre; every other value is 'other'.
+GENRE_GROUPS = {"Action": "action", "Adventure": "action", "Thriller": "action",
+                "Comedy": "comedy", "Drama": "drama", "Horror": "horror"}
+
 
 def movie_stats(ratings: DataFrame) -> DataFrame:
     """One row per rated movie: ``movie_id``, ``reviews`` (rows with a user,
@@ -145,11 +151,6 @@ def first_genre_group(movies: DataFrame) -> DataFrame:
     everything else, NULL included, to ``other``.
     """
     first = F.substring_index(F.col("genre"), "|", 1)
-    # Display groups of the first genre; every other value goes to 'other'.
-    group = (F.when(first.isin("Action", "Adventure", "Thriller"), "action")
-             .when(first == "Comedy", "comedy")
-             .when(first == "Drama", "drama")
-             .when(first == "Horror", "horror")
-             .otherwise("other"))
+    group = recode_category(first, GENRE_GROUPS, "other")
     return movies.select("movie_id", first.alias("first_genre"),
                          group.alias("group"))

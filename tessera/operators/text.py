@@ -55,14 +55,18 @@ def match_far(docs: DataFrame, a: str = "life", b: str = "about",
 
     Exclusion is by id value with ``NOT IN`` semantics: any near row
     excludes every row with its id, and a NULL near id empties the result.
-    Spark plans this as a null-aware anti-join.
+    This is an ordinary anti-join on id, which Spark may shuffle or
+    broadcast as sizes require, gated by an ``EXISTS`` test for a NULL
+    near id; a null-aware ``NOT IN`` would force a broadcast of all near
+    ids however many there are.
     """
-    near_ids = match_near(docs, a, b, gap, id_col, text_col)
-    scored = with_min_gap(docs, a, b, text_col)
-    return scored.filter(
-        F.col("_gap").between(1, max_gap + 1)
-        & ~F.col(id_col).isin(near_ids.select("id"))
-    ).select(F.col(id_col).alias("id"))
+    scored = with_min_gap(docs, a, b, text_col).select(
+        F.col(id_col).alias("id"), "_gap")
+    near_ids = scored.filter(F.col("_gap").between(1, gap + 1)).select("id")
+    null_near = near_ids.filter(F.col("id").isNull()).exists()
+    far = scored.filter(F.col("_gap").between(1, max_gap + 1) & F.col("id").isNotNull())
+    return far.join(near_ids.filter(F.col("id").isNotNull()).distinct(), "id", "left_anti") \
+        .filter(~null_near).select("id")
 
 
 def top_bigrams(ngrams: DataFrame, min_count: int = 50, k: int = 10) -> DataFrame:
