@@ -22,6 +22,12 @@ def dense_index(df: DataFrame, order: list, name: str = "index",
                 partitions: int | None = None) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... in the order of the ``order`` columns.
     Rows that tie on the whole key are numbered in an arbitrary order."""
+    return dense_index_with_count(df, order, name, partitions)[0]
+
+
+def dense_index_with_count(df: DataFrame, order: list, name: str = "index",
+                           partitions: int | None = None) -> tuple[DataFrame, int]:
+    """:func:`dense_index` and the total row count it found on the way."""
     spark = df.sparkSession
     work_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -37,7 +43,7 @@ def dense_index(df: DataFrame, order: list, name: str = "index",
     offsets = F.array(*[F.lit(s).cast("long") for s in starts]) if starts else F.array()
     first_mono = F.shiftleft(F.col("_pid").cast("long"), 33)
     index = F.element_at(offsets, F.col("_pid") + 1) + (F.col("_mono") - first_mono)
-    return ranged.withColumn(name, index).drop("_pid", "_mono")
+    return ranged.withColumn(name, index).drop("_pid", "_mono"), sum(sizes)
 
 
 def file_order_index(df: DataFrame, name: str = "row_id") -> DataFrame:
