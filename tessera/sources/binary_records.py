@@ -206,6 +206,8 @@ class FixedRecords(DataSource):
 
 
 def _register(spark: SparkSession) -> None:
+    from tessera.session import ship_package
+    ship_package(spark)
     spark.dataSource.register(FixedRecords)
 
 
