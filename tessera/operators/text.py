@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import min_gap, tokens
+from tessera.functions.text import ascii_lower, min_gap, tokens
+
+
+def _mentions(text, terms, every: bool):
+    """Cheap prefilter: the ASCII-lower-cased text contains the terms as
+    substrings.  Every document holding a term as a token passes, so
+    filtering on it first changes no result; it only spares the
+    tokeniser the documents that cannot match."""
+    low = ascii_lower(text)
+    conds = [low.contains(t) for t in terms]
+    out = conds[0]
+    for c in conds[1:]:
+        out = (out & c) if every else (out | c)
+    return out
 
 
 def term_positions(docs: DataFrame, id_col: str = "id",
@@ -28,13 +41,16 @@ def count_matching_any(docs: DataFrame, terms=("death", "life"),
     """Number of documents containing any of ``terms`` as a whole token;
     each document counts once."""
     wanted = F.array(*[F.lit(t) for t in terms])
-    return docs.filter(
+    return docs.filter(_mentions(F.col(text_col), terms, every=False)).filter(
         F.arrays_overlap(tokens(F.col(text_col)), wanted)
     ).agg(F.count(F.lit(1)).alias("documents"))
 
 
 def with_min_gap(docs: DataFrame, a: str, b: str, text_col: str = "overview"):
-    return docs.withColumn("_gap", min_gap(tokens(F.col(text_col)), a, b))
+    """Documents that may hold both terms, with ``_gap``: the smallest
+    token distance between them (NULL when either is missing)."""
+    return docs.filter(_mentions(F.col(text_col), [a, b], every=True)).withColumn(
+        "_gap", min_gap(tokens(F.col(text_col)), a, b))
 
 
 def match_near(docs: DataFrame, a: str = "life", b: str = "about",
@@ -55,18 +71,24 @@ def match_far(docs: DataFrame, a: str = "life", b: str = "about",
 
     Exclusion is by id value with ``NOT IN`` semantics: any near row
     excludes every row with its id, and a NULL near id empties the result.
-    This is an ordinary anti-join on id, which Spark may shuffle or
-    broadcast as sizes require, gated by an ``EXISTS`` test for a NULL
-    near id; a null-aware ``NOT IN`` would force a broadcast of all near
-    ids however many there are.
+    One aggregation by id (partial on each partition) finds whether an id
+    has a near row and how many far rows it has; far ids are then repeated
+    that many times.  No join is needed, the texts are tokenised once, and
+    the NULL test is an ``EXISTS`` whose ``id IS NULL`` filter reaches the
+    scan.  (A null-aware ``NOT IN`` would force a broadcast of every near
+    id.)
     """
     scored = with_min_gap(docs, a, b, text_col).select(
-        F.col(id_col).alias("id"), "_gap")
-    near_ids = scored.filter(F.col("_gap").between(1, gap + 1)).select("id")
-    null_near = near_ids.filter(F.col("id").isNull()).exists()
-    far = scored.filter(F.col("_gap").between(1, max_gap + 1) & F.col("id").isNotNull())
-    return far.join(near_ids.filter(F.col("id").isNotNull()).distinct(), "id", "left_anti") \
-        .filter(~null_near).select("id")
+        F.col(id_col).alias("id"), "_gap").filter(F.col("_gap").isNotNull())
+    near = F.col("_gap").between(1, gap + 1)
+    null_near = scored.filter(F.col("id").isNull() & near).exists()
+    per_id = scored.groupBy("id").agg(
+        F.max(near.cast("int")).alias("_near"),
+        F.count(F.when(F.col("_gap").between(1, max_gap + 1), 1)).alias("_far"))
+    kept = per_id.filter((F.col("_near") == 0) & (F.col("_far") > 0)
+                         & F.col("id").isNotNull() & ~null_near)
+    return kept.select(F.explode(F.array_repeat(F.col("id"), F.col("_far").cast("int")))
+                       .alias("id"))
 
 
 def top_bigrams(ngrams: DataFrame, min_count: int = 50, k: int = 10) -> DataFrame:
