@@ -55,10 +55,12 @@ def max_node_id(edges: DataFrame) -> int:
 
 def pagerank(edges: DataFrame, max_node_id: int, damping: float = 0.85,
              iterations: int = 10, partitions: int | None = None,
-             checkpoint_every: int = 3, timings: list | None = None) -> DataFrame:
+             checkpoint_every: int = 3, timings: list | None = None,
+             degrees: DataFrame | None = None) -> DataFrame:
     """``(node, score)`` for every id ``0..max_node_id`` after a fixed
-    number of rounds.  ``timings`` (if given) receives the elapsed seconds
-    at the end of each round."""
+    number of rounds.  ``degrees`` (``node``, ``degree``), such as a stored
+    out-degree index, replaces counting the edges per source.  ``timings``
+    (if given) receives the elapsed seconds at the end of each round."""
     spark: SparkSession = edges.sparkSession
     n = max_node_id + 1
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -66,7 +68,12 @@ def pagerank(edges: DataFrame, max_node_id: int, damping: float = 0.85,
 
     e = edges.select(F.col("src").cast("long").alias("src"),
                      F.col("dst").cast("long").alias("dst"))
-    deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
+    if degrees is None:
+        deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
+    else:
+        deg = degrees.select(F.col("node").cast("long").alias("src"),
+                             F.col("degree").cast("long").alias("outdeg")).filter(
+            F.col("outdeg") > 0)
     edge_count = deg.agg(F.sum("outdeg")).first()[0] or 0
     hot_limit = max(1, -(-edge_count // parts))
 

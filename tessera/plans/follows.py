@@ -127,6 +127,24 @@ def follows_binary_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.read_records(spark, report["edges"], EDGE_LAYOUT, ["src", "dst"])
 
 
+def pagerank_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank over binary record files: the follow edges and the
+    out-degree index are exported as 16-byte records, read back split on
+    record boundaries, and the rounds take each source's degree from the
+    index file instead of recounting edges."""
+    report = export_follow_records(spark, _follows(spark, data_dir),
+                                   fresh_dir(spark, "pagerank-records"))
+    edges = B.read_records(spark, report["edges"], EDGE_LAYOUT, ["src", "dst"])
+    index = B.read_records(spark, report["index"], INDEX_LAYOUT, ["node", "degree"])
+    top = index.agg(F.max("node")).first()[0]
+    timings: list[float] = []
+    scores = PR.pagerank(edges, -1 if top is None else int(top), degrees=index,
+                         timings=timings)
+    for i, t in enumerate(timings, 1):
+        log.warning("pagerank round %d: %.2f s elapsed", i, t)
+    return scores
+
+
 OUT_DEGREE_INDEX_SQL = """
 SELECT r.range AS node, coalesce(d.degree, 0) AS degree
 FROM range((SELECT greatest(max(src), max(dst)) + 1 FROM follows)) r
