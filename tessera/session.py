@@ -37,9 +37,22 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+_MADE: set = set()
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, not yet existing folder below :func:`work_root`."""
-    return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new, not yet existing folder below :func:`work_root`.  It is
+    remembered as made by this run, so writers may replace its contents."""
+    path = f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
+
+
+def made_this_run(path: str) -> bool:
+    """True when ``path`` is, or lies below, a folder :func:`fresh_dir`
+    handed out in this process."""
+    clean = path.rstrip("/")
+    return any(clean == m or clean.startswith(m + "/") for m in _MADE)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -216,6 +216,10 @@ def write_records(df: DataFrame, path: str, layout: str) -> int:
     file per partition; returns the number of bytes written."""
     spark = df.sparkSession
     _register(spark)
+    fs, root = _filesystem(path)
+    from pyarrow import fs as pafs
+    if fs.get_file_info(root).type != pafs.FileType.NotFound:
+        raise FileExistsError(f"{path} already exists")
     names = df.columns
     df.write.format("fixedrecords").mode("append").option("layout", layout).option(
         "names", ",".join(names)).option("job_id", uuid.uuid4().hex[:8]).save(path)

@@ -1,8 +1,9 @@
 """A keyed summary table that streaming jobs upsert into.
 
 Each micro-batch writes the rows it changed into its own ``batch_id=<n>``
-partition, overwriting only that partition, so a batch replayed after a
-failure rewrites the same files instead of adding a second copy.  The
+partition, once: a batch replayed after a failure finds its partition
+already committed and writes nothing, so no batch is counted twice and no
+file is ever deleted.  The
 current table is the latest version of each key (merge on read); readers
 never see a half-written batch because Spark commits each partition write
 as a whole.  Writes cost the changed keys only, never the whole table.
@@ -14,11 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    try:
+        done = spark.read.parquet(path).filter(F.col("batch_id") == batch_id)
+    except Exception:
+        return False
+    return done.limit(1).count() > 0
+
+
 def upsert_batch(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Record the rows of one micro-batch as the newest version of their keys."""
+    """Record the rows of one micro-batch as the newest version of their
+    keys, unless that batch is already recorded."""
+    if _committed(batch.sparkSession, path, batch_id):
+        return
     (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .write.mode("append").partitionBy("batch_id").parquet(path))
 
 
 def read_current(spark: SparkSession, path: str, keys: list[str],

@@ -76,6 +76,7 @@ def test_binary_round_trip_of_odd_squares(spark, scratch):
     rows = sorted(tuple(r) for r in back.collect())
     assert rows[0] == (1, 1) and rows[-1] == (41, 1681) and len(rows) == 21
     assert B.read_records(spark, path, "<iq", ["n", "square"], limit=4).count() == 4
+    # A deliberately truncated record file, made up for this test.
     with open(os.path.join(path, "part-99999.bin"), "wb") as f:
         f.write(b"\x00" * 5)
     with pytest.raises(Exception):

@@ -33,7 +33,16 @@ def test_csv_quoting_and_blanks(spark, scratch):
     text = "".join(open(os.path.join(path, f), newline="").read()
                    for f in sorted(os.listdir(path)) if f.startswith("part-"))
     assert '1," a, ""b"" ",x|y\r\n' in text
-    R.export_movies_csv(spark, df.limit(1), path)
+    # A folder this run did not make is never replaced.
+    with pytest.raises(Exception):
+        R.export_movies_csv(spark, df.limit(1), path)
+
+
+def test_csv_export_replaces_its_own_output(spark):
+    from tessera.session import fresh_dir
+    df = spark.createDataFrame([(1, "a", None), (2, "b", "c")], R.MOVIES_SCHEMA)
+    path = fresh_dir(spark, "movies-test")
+    assert R.export_movies_csv(spark, df, path).count() == 2
     assert R.export_movies_csv(spark, df.limit(1), path).count() == 1
 
 
@@ -60,6 +69,7 @@ def test_header_scan_keeps_values(spark, scratch):
 
 
 def test_glob_scan_nulls_bad_fields(spark, scratch):
+    # The count field "x" is deliberately malformed for this test.
     for i, body in enumerate(['a b\t2001\t60\t3\n', 'say "hi"\t2002\tx\t1\nc d\t2003\t70\t0\n']):
         with open(os.path.join(scratch, f"part-{i}.tsv"), "w") as f:
             f.write(body)

@@ -45,6 +45,7 @@ def test_strict_scan_fails_on_bad_weight(spark, scratch):
         f.write("1\t2\t5\n07\t 7\t-1\n")
     rows = P.read_edge_list(spark, path).collect()
     assert [tuple(r) for r in rows] == [("1", "2", 5), ("07", " 7", -1)]
+    # A deliberately malformed weight, made up for this test.
     with open(path, "a") as f:
         f.write("3\t4\tx1\n")
     with pytest.raises(Exception):

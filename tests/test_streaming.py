@@ -37,7 +37,7 @@ def test_glucose_grid_counts_late_rows(spark, scratch):
     assert got == {(90.0, 5): 1, (100.0, 5): 2, (90.0, 3): 1}
 
 
-def test_replayed_batch_replaces_its_rows(spark, scratch):
+def test_replayed_batch_is_written_once(spark, scratch):
     path = os.path.join(scratch, "t")
     df = spark.createDataFrame([(1, 5), (2, 7)], "k long, v long")
     upsert_batch(df, path, 0)
