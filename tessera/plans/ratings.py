@@ -163,6 +163,8 @@ def ratings_script_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     and text-search queries and write each result as CSV into its own
     folder.  Returns one row per output: query name, folder and the number
     of rows read back from it."""
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.sql import functions as F
 
     from tessera.plans import search
@@ -181,13 +183,20 @@ def ratings_script_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
         ("overview_near_ids", search.overview_near_ids),
         ("overview_far_ids", search.overview_far_ids),
     ]
-    summaries = []
-    for name, job in steps:
+
+    def run(step):
+        name, job = step
         folder = f"{root}/{name}"
         sink_csv(job(spark, data_dir), folder)
-        back = spark.read.text(folder)
-        summaries.append(back.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("query"), F.lit(folder).alias("folder"), "rows"))
+        return name, folder
+
+    # The queries are independent, so their Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        written = list(pool.map(run, steps))
+    summaries = [
+        spark.read.text(folder).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("query"), F.lit(folder).alias("folder"), "rows")
+        for name, folder in written]
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)

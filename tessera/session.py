@@ -60,6 +60,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def filesystem(uri: str):
+    """``(pyarrow filesystem, path)`` for a local path or a URI such as
+    ``file:/...``, ``hdfs://...`` or ``s3://...``."""
+    from pyarrow import fs as pafs
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    if "://" not in uri:
+        return pafs.LocalFileSystem(), uri
+    return pafs.FileSystem.from_uri(uri)
+
+
+def has_data_files(uri: str) -> bool:
+    """True when the folder exists and holds at least one data file."""
+    from pyarrow import fs as pafs
+    fs, root = filesystem(uri)
+    if fs.get_file_info(root).type != pafs.FileType.Directory:
+        return False
+    entries = fs.get_file_info(pafs.FileSelector(root, recursive=False))
+    return any(e.type == pafs.FileType.File and not e.base_name.startswith(("_", "."))
+               for e in entries)
+
+
 def local_path(uri: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use the path."""
     if uri.startswith("file://"):

@@ -50,12 +50,8 @@ def parse_layout(layout: str, names: list[str]):
 
 
 def _filesystem(uri: str):
-    from pyarrow import fs as pafs
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    if "://" not in uri:
-        return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
+    from tessera.session import filesystem
+    return filesystem(uri)
 
 
 def list_record_files(uri: str):

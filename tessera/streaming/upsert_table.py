@@ -14,19 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    try:
-        done = spark.read.parquet(path).filter(F.col("batch_id") == batch_id)
-    except Exception:
-        return False
-    return done.limit(1).count() > 0
+from tessera.session import has_data_files
 
 
 def upsert_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     """Record the rows of one micro-batch as the newest version of their
     keys, unless that batch is already recorded."""
-    if _committed(batch.sparkSession, path, batch_id):
+    if has_data_files(f"{path.rstrip('/')}/batch_id={int(batch_id)}"):
         return
     (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
      .write.mode("append").partitionBy("batch_id").parquet(path))
