@@ -193,8 +193,10 @@ def ratings_script_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     # The queries are independent, so their Spark jobs run side by side.
     with ThreadPoolExecutor(max_workers=4) as pool:
         written = list(pool.map(run, steps))
+    # Count CSV records, not lines: a quoted value may hold a line break.
     summaries = [
-        spark.read.text(folder).agg(F.count(F.lit(1)).alias("rows")).select(
+        spark.read.csv(folder, schema="c0 string", multiLine=True, quote='"', escape='"')
+        .agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("query"), F.lit(folder).alias("folder"), "rows")
         for name, folder in written]
     out = summaries[0]

@@ -82,15 +82,6 @@ def has_data_files(uri: str) -> bool:
                for e in entries)
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
 _SHIPPED: set = set()
 
 

@@ -83,3 +83,14 @@ def test_glob_scan_nulls_bad_fields(spark, scratch):
     assert top == [("a b", 20.0), ("c d", None)]
     with pytest.raises(Exception):
         D.sink_tsv(spark.range(1), out)
+
+
+def test_script_writes_every_result(spark, sf001):
+    rows = {r.query: r.rows for r in R.ratings_script_outputs(spark, sf001).collect()}
+    assert set(rows) == {"well_rated_movie_count", "most_reviewed_movies", "top_rated_movies",
+                         "top_rated_popular_movies", "common_interest_pairs",
+                         "common_interest_pair_count", "overview_any_term_count",
+                         "overview_near_ids", "overview_far_ids"}
+    assert rows["well_rated_movie_count"] == 1
+    assert rows["common_interest_pairs"] == R.common_interest_pair_count(spark, sf001).first().pairs
+    assert rows["top_rated_movies"] == R.top_rated_movies(spark, sf001).count()
