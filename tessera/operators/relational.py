@@ -39,12 +39,14 @@ def recode_category(col: Column, mapping: dict, default: str) -> Column:
 
 
 def chunk_by_position(df: DataFrame, order: list, size: int = 5,
-                      name: str = "chunk") -> DataFrame:
+                      name: str = "chunk", position: str | None = None) -> DataFrame:
     """Give each run of ``size`` consecutive rows (in ``order``) one chunk
     number, 0-based, using the global index rather than a one-partition
-    window."""
-    indexed = dense_index(df, order, "_pos")
-    return indexed.withColumn(name, F.floor(F.col("_pos") / size).cast("long")).drop("_pos")
+    window.  ``position`` keeps each row's 0-based index under that name."""
+    pos = position or "_pos"
+    indexed = dense_index(df, order, pos)
+    out = indexed.withColumn(name, F.floor(F.col(pos) / size).cast("long"))
+    return out if position else out.drop(pos)
 
 
 def cast_numeric(df: DataFrame, types: dict, strict: bool = True) -> DataFrame:

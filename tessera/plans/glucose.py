@@ -136,3 +136,23 @@ FROM ({GLUCOSE_HOURLY_GRID_SQL})
 GLUCOSE_GRID_STREAM_SQL = f"""
 SELECT bin, hour, readings FROM ({GLUCOSE_HOURLY_GRID_SQL}) WHERE readings > 0
 """
+
+
+def reading_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with a timestamp, numbered 0.. in time order (ties by
+    reading id) and grouped into runs of five consecutive readings, the
+    groups of a grouped bar chart.  Numbering uses the global index, not a
+    single-partition window."""
+    from tessera.operators.relational import chunk_by_position
+    rows = read_table(spark, data_dir, "readings").filter(F.col("ts").isNotNull()).select(
+        "reading_id", "ts", "glucose")
+    numbered = chunk_by_position(rows, ["ts", "reading_id"], 5, "chunk", "position")
+    return numbered.select("reading_id", "glucose", "position", "chunk")
+
+
+READING_CHUNKS_SQL = """
+SELECT reading_id, glucose, position, CAST(floor(position / 5) AS BIGINT) AS chunk
+FROM (SELECT reading_id, glucose,
+             CAST(row_number() OVER (ORDER BY ts, reading_id) - 1 AS BIGINT) AS position
+      FROM readings WHERE ts IS NOT NULL)
+"""

@@ -15,6 +15,7 @@ CASES = [
     (G.glucose_weekday_arrays, G.GLUCOSE_WEEKDAY_ARRAYS_SQL),
     (G.glucose_hourly_cells, G.GLUCOSE_HOURLY_CELLS_SQL),
     (G.glucose_array_extent, G.GLUCOSE_ARRAY_EXTENT_SQL),
+    (G.reading_chunks, G.READING_CHUNKS_SQL),
     (RV.product_year_totals, RV.PRODUCT_YEAR_TOTALS_SQL),
     (RV.quarter_totals_job, RV.QUARTER_TOTALS_SQL),
     (RV.quarter_share_of_total_job, RV.QUARTER_SHARE_OF_TOTAL_SQL),
