@@ -71,13 +71,17 @@ def classify_threshold(df: DataFrame, col: str, at: float = 1.5,
 
 def scaled_degree(edges: DataFrame, lo: float = 4.0, hi: float = 13.0) -> DataFrame:
     """Node degree with a radius scaled linearly from ``lo`` to ``hi``.
-    The degree extent is a one-row aggregate that Spark evaluates once as a
-    scalar subquery; equal extremes give every node ``lo``."""
-    deg = node_degree(edges)
-    extent = deg.select(F.struct(F.min("degree").alias("lo"),
-                                 F.max("degree").alias("hi"))).scalar()
-    dmin, dmax = extent.getField("lo"), extent.getField("hi")
-    span = (dmax - dmin).cast("double")
-    radius = F.when(span == 0, F.lit(lo)).otherwise(
-        F.lit(lo) + (F.col("degree") - dmin) / span * F.lit(hi - lo))
-    return deg.select("node", "degree", radius.alias("radius"))
+
+    The per-node degree table is computed once and materialised (a reliable
+    checkpoint, far smaller than the edges); its two extremes are read from
+    it and applied as constants.  Equal extremes give every node ``lo``."""
+    from tessera.session import work_root
+    work_root(edges.sparkSession)
+    deg = node_degree(edges).checkpoint(eager=True)
+    ext = deg.agg(F.min("degree").alias("lo"), F.max("degree").alias("hi")).first()
+    if ext.lo is None:
+        return deg.withColumn("radius", F.lit(None).cast("double"))
+    span = float(ext.hi - ext.lo)
+    radius = (F.lit(lo) if span == 0 else
+              F.lit(lo) + (F.col("degree") - F.lit(ext.lo)) / F.lit(span) * F.lit(hi - lo))
+    return deg.select("node", "degree", radius.cast("double").alias("radius"))

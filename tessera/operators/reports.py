@@ -40,9 +40,13 @@ def zero_filled_grid(counts: DataFrame, slot: str, slots: int,
     """Every ``(bin, slot)`` from the smallest to the largest bin present, in
     steps of ``step``, and every slot ``0..slots-1``; missing cells are 0.
 
-    The cell list is generated by ``spark.range`` from the two bin extremes,
-    so even a wide value range is produced in parallel."""
+    The counts (one row per non-empty cell) are materialised once; the cell
+    list is generated by ``spark.range`` from their two bin extremes, so
+    even a wide value range is produced in parallel."""
+    from tessera.session import work_root
     spark = counts.sparkSession
+    work_root(spark)
+    counts = counts.checkpoint(eager=True)
     ext = counts.agg(F.min("bin").alias("lo"), F.max("bin").alias("hi")).first()
     if ext.lo is None:
         return counts.limit(0)

@@ -103,16 +103,20 @@ def college_measure_extents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def college_scatter_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net price on a linear scale, earnings on a log scale and ROI on a
-    square-root scale, each mapped to 0..1 by its exact extent.  The six
-    extremes come from one aggregate evaluated once as a scalar subquery."""
+    square-root scale, each mapped to 0..1 by its exact extent.  One
+    aggregate finds the six extremes, which are then applied as constants."""
     c = read_table(spark, data_dir, "colleges")
     t = c.select("college_id", F.col("avg_net_price").cast("double").alias("p"),
                  positive_log(F.col("med_earning").cast("double")).alias("t"),
                  signed_sqrt(F.col("roi").cast("double")).alias("s"))
-    ext = t.select(F.struct(*[f(x).alias(f"{k}{x}") for x in ("p", "t", "s")
-                              for f, k in ((F.min, "lo"), (F.max, "hi"))])).scalar()
+    ext = t.agg(*[f(x).alias(f"{k}{x}") for x in ("p", "t", "s")
+                  for f, k in ((F.min, "lo"), (F.max, "hi"))]).first()
+
+    def lit(v):
+        return F.lit(v).cast("double")
+
     return t.select("college_id", *[
-        min_max_scale(F.col(x), ext.getField(f"lo{x}"), ext.getField(f"hi{x}")).alias(name)
+        min_max_scale(F.col(x), lit(ext[f"lo{x}"]), lit(ext[f"hi{x}"])).alias(name)
         for x, name in (("p", "x_linear"), ("t", "y_log"), ("s", "r_sqrt"))])
 
 
