@@ -88,3 +88,30 @@ def test_index_records_in_node_order(spark, scratch):
     assert report["edge_bytes"] == 7 * 16 and report["index_bytes"] == 4 * 16
     index = B.read_records(spark, report["index"], "<qq", ["node", "degree"])
     assert [tuple(r) for r in index.collect()] == [(0, 3), (1, 2), (2, 2), (3, 0)]
+
+
+def _brute_two_hop(edges, root, n, inbound):
+    pairs = sorted(set(edges))
+    if inbound:
+        hop1 = sorted(p for p in pairs if p[1] == root)[:n]
+        out = [(s, d, 1) for s, d in hop1]
+        for f, _ in hop1:
+            out += [(s, d, 2) for s, d in sorted(p for p in pairs if p[1] == f)[:n]]
+    else:
+        hop1 = sorted((p for p in pairs if p[0] == root), key=lambda p: p[1])[:n]
+        out = [(s, d, 1) for s, d in hop1]
+        for _, f in hop1:
+            out += [(s, d, 2) for s, d in sorted((p for p in pairs if p[0] == f),
+                                                  key=lambda p: p[1])[:n]]
+    return sorted(out)
+
+
+def test_two_hop_with_a_hot_root_matches_brute_force(spark):
+    # A third of the rows follow account 0, with repeats and a self-follow.
+    rows = [(i % 40 + 1, 0) for i in range(300)] + [(0, 0)] * 20
+    rows += [(i % 23, (i * 7) % 31) for i in range(600)]
+    df = spark.createDataFrame(rows, "src long, dst long").repartition(6)
+    got_f = sorted(map(tuple, NB.followers_two_hop(df, 0, 10).collect()))
+    got_r = sorted(map(tuple, NB.friends_two_hop(df, 0, 10).collect()))
+    assert got_f == _brute_two_hop(rows, 0, 10, inbound=True)
+    assert got_r == _brute_two_hop(rows, 0, 10, inbound=False)
