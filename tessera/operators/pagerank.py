@@ -12,8 +12,11 @@ Plan:
 * Out-degrees are attached to the edges once, before the rounds, as the
   per-edge factor ``d / outdeg[src]``.
 * Edges of ordinary sources are hash-partitioned by ``src`` once and
-  persisted; scores are kept hash-partitioned by ``node`` with the same
-  partition count, so each round's join moves no edge data.
+  persisted.  Between rounds only the per-target sums travel: a node's
+  score is ``(1 - d) / N`` plus its sum (a missing sum means no inbound
+  mass), so no round joins the full vertex range; the sums are
+  hash-partitioned by node with the edges' partition count, so each round's
+  join moves no edge data.  The vertex range is joined once, at the end.
 * Sources with more edges than an average partition holds ("hot" sources)
   would make one task do a large share of all work.  Their edges are spread
   evenly instead and joined to a broadcast of the hot scores; there are at
@@ -74,6 +77,7 @@ def pagerank(edges: DataFrame, max_node_id: int, damping: float = 0.85,
         deg = degrees.select(F.col("node").cast("long").alias("src"),
                              F.col("degree").cast("long").alias("outdeg")).filter(
             F.col("outdeg") > 0)
+    deg = deg.persist(StorageLevel.MEMORY_AND_DISK)
     edge_count = deg.agg(F.sum("outdeg")).first()[0] or 0
     hot_limit = max(1, -(-edge_count // parts))
 
@@ -84,46 +88,58 @@ def pagerank(edges: DataFrame, max_node_id: int, damping: float = 0.85,
             .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
     hot = (weighted.filter(F.col("hot")).drop("hot")
            .repartition(parts).persist(StorageLevel.MEMORY_AND_DISK))
-    hot_ids = deg.filter(F.col("outdeg") > hot_limit).select(
-        F.col("src").alias("node"))
-    hot_count = hot_ids.count()
+    hot_list = [r.src for r in deg.filter(F.col("outdeg") > hot_limit).select("src").collect()]
+    hot_count = len(hot_list)
     if hot_count > parts:
         raise AssertionError("hot source count exceeds its bound")
+    hot_ids = spark.createDataFrame([(x,) for x in hot_list], "node long")
 
-    vertices = (spark.range(0, n).withColumnRenamed("id", "node")
-                .repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK))
     base = (1.0 - damping) / n
-    scores = vertices.select("node", F.lit(1.0 / n).alias("score"))
+
+    def score_of(sum_col):
+        return F.lit(base) + F.coalesce(sum_col, F.lit(0.0))
 
     start = time.time()
-    previous = [cold, hot, vertices]
+    sums = None
+    cold.count()
+    if hot_count:
+        hot.count()
+    held = [cold, hot, deg]
     for it in range(iterations):
-        contrib_cold = cold.join(scores, cold.src == scores.node).select(
-            F.col("dst"), (F.col("score") * F.col("factor")).alias("c"))
-        parts_list = [contrib_cold]
-        if hot_count:
-            hot_scores = scores.join(F.broadcast(hot_ids), "node", "left_semi")
-            parts_list.append(hot.join(
-                F.broadcast(hot_scores), hot.src == hot_scores.node).select(
-                    F.col("dst"), (F.col("score") * F.col("factor")).alias("c")))
-        contrib = parts_list[0]
-        for extra in parts_list[1:]:
-            contrib = contrib.unionByName(extra)
-        sums = contrib.groupBy(F.col("dst").alias("node")).agg(F.sum("c").alias("s"))
-        new_scores = vertices.join(sums, "node", "left").select(
-            "node", (F.lit(base) + F.coalesce(F.col("s"), F.lit(0.0))).alias("score"))
+        if sums is None:
+            contrib = cold.select("dst", (F.col("factor") / F.lit(float(n))).alias("c"))
+            if hot_count:
+                contrib = contrib.unionByName(
+                    hot.select("dst", (F.col("factor") / F.lit(float(n))).alias("c")))
+        else:
+            contrib = cold.join(sums, cold.src == sums.node, "left").select(
+                "dst", (score_of(F.col("s")) * F.col("factor")).alias("c"))
+            if hot_count:
+                hot_scores = hot_ids.join(sums, "node", "left").select(
+                    "node", score_of(F.col("s")).alias("score"))
+                contrib = contrib.unionByName(hot.join(
+                    F.broadcast(hot_scores), hot.src == hot_scores.node).select(
+                        "dst", (F.col("score") * F.col("factor")).alias("c")))
+        new_sums = contrib.groupBy(F.col("dst").alias("node")).agg(F.sum("c").alias("s"))
         if (it + 1) % checkpoint_every == 0 or it + 1 == iterations:
-            new_scores = new_scores.checkpoint(eager=True)
+            new_sums = new_sums.checkpoint(eager=True)
         else:
-            new_scores = new_scores.persist(StorageLevel.MEMORY_AND_DISK)
-            new_scores.count()
-        if scores is not None and scores.storageLevel.useMemory:
-            scores.unpersist()
-        scores = new_scores
+            new_sums = new_sums.persist(StorageLevel.MEMORY_AND_DISK)
+            new_sums.count()
+        if sums is not None and sums.storageLevel.useMemory:
+            sums.unpersist()
+        sums = new_sums
         elapsed = time.time() - start
         if timings is not None:
             timings.append(elapsed)
         log.info("pagerank round %d/%d done, %.2f s elapsed", it + 1, iterations, elapsed)
-    for df in previous:
+    vertices = spark.range(0, n).withColumnRenamed("id", "node")
+    if sums is None:
+        scores = vertices.select("node", F.lit(1.0 / n).alias("score"))
+    else:
+        scores = vertices.join(sums, "node", "left").select(
+            "node", score_of(F.col("s")).alias("score"))
+    scores = scores.checkpoint(eager=True)
+    for df in held:
         df.unpersist()
     return scores
