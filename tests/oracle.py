@@ -24,27 +24,20 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    """A comparable value: floats rounded, NaN and missing as None,
+    arrays and structs as tuples, NumPy scalars as Python values."""
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if hasattr(v, "tolist"):
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if pd.isna(v) if not isinstance(v, (list, tuple)) else False:
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if v is pd.NaT or v is pd.NA:
         return None
-    if isinstance(v, (int,)) or hasattr(v, "item"):
-        try:
-            v = v.item()
-        except AttributeError:
-            pass
-        if isinstance(v, float):
-            return round(v, 6)
     return v
 
 
