@@ -94,8 +94,8 @@ def common_interests(ratings: DataFrame, movies: DataFrame,
     with exactly ``reviews`` reviews, ``user_a < user_b``.
 
     Nothing is de-duplicated: repeated ratings and duplicate catalogue rows
-    multiply pairs.  Groups are filtered before the self-join, so each
-    movie contributes at most ``reviews * (reviews - 1) / 2`` rating pairs.
+    multiply pairs.  Groups are filtered first, so each movie contributes
+    at most ``reviews * (reviews - 1) / 2`` rating pairs.
     The name comes from the first member's catalogue row; the second
     member's catalogue rows multiply the pair as in a join of two views.
     """
@@ -103,16 +103,14 @@ def common_interests(ratings: DataFrame, movies: DataFrame,
         F.col("reviews") == reviews).select("movie_id")
     rated = ratings.filter(F.col("user_id").isNotNull()).select(
         "movie_id", "user_id").join(qualifying, "movie_id", "left_semi")
-    a = rated.alias("a")
-    b = rated.alias("b")
-    pairs = a.join(
-        b, (F.col("a.movie_id") == F.col("b.movie_id"))
-        & (F.col("a.user_id") < F.col("b.user_id")), "inner",
-    ).select(
-        F.col("a.movie_id").alias("movie_id"),
-        F.col("a.user_id").alias("user_a"),
-        F.col("b.user_id").alias("user_b"),
-    )
+    # Each qualifying movie has exactly ``reviews`` rated rows, so its user
+    # list is bounded and pairs come from array functions, not a self-join.
+    users = rated.groupBy("movie_id").agg(F.collect_list("user_id").alias("users"))
+    pairs = users.select("movie_id", F.explode(F.flatten(F.transform(
+        "users", lambda a: F.transform(F.filter("users", lambda b: a < b),
+                                       lambda b: F.struct(a.alias("user_a"),
+                                                          b.alias("user_b")))))).alias("p")
+    ).select("movie_id", "p.user_a", "p.user_b")
     names = movies.select(F.col("movie_id").alias("name_id"), "name")
     copies = movies.groupBy(F.col("movie_id").alias("copy_id")).agg(
         F.count(F.lit(1)).alias("copies"))
