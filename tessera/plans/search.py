@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ratings as R
 from tessera.operators import text as T
-from tessera.session import fresh_dir, read_table
+from tessera.session import fresh_dir, read_table, work_root
 from tessera.sources import delimited as D
 
 
@@ -33,7 +33,10 @@ def near_match_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     near about; movies without ratings get 0 reviews.  Ratings are reduced
     to the matched movies by a semi-join before aggregating, so only their
     rows are aggregated."""
-    near = T.match_near(read_table(spark, data_dir, "overviews")).distinct()
+    work_root(spark)
+    # The matched ids are few; materialise them once for both joins.
+    near = T.match_near(read_table(spark, data_dir, "overviews")).distinct() \
+        .checkpoint(eager=True)
     ratings = read_table(spark, data_dir, "ratings")
     matched = ratings.join(near, ratings.movie_id == near.id, "left_semi")
     stats = R.movie_stats(matched)
