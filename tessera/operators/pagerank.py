@@ -66,6 +66,8 @@ def pagerank(edges: DataFrame, max_node_id: int, damping: float = 0.85,
     (if given) receives the elapsed seconds at the end of each round."""
     spark: SparkSession = edges.sparkSession
     n = max_node_id + 1
+    if n <= 0:
+        return spark.createDataFrame([], "node long, score double")
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     work_root(spark)
 
