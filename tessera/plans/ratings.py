@@ -9,10 +9,15 @@ suite compares the two.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import ratings as R
-from tessera.session import read_table
+from tessera.plans import search
+from tessera.session import fresh_dir, read_table
+from tessera.sources.delimited import read_csv_back, scan_delimited, sink_csv
 
 
 def _rm(spark: SparkSession, data_dir: str):
@@ -135,7 +140,6 @@ def import_ratings_text(spark: SparkSession, movies_path: str, ratings_path: str
     """Load the catalogue and ratings from headerless delimited text under
     declared schemas, register them as the ``movies`` and ``ratings`` views
     for SQL, and return the ratings.  Empty fields load as NULL."""
-    from tessera.sources.delimited import scan_delimited
     movies = scan_delimited(spark, movies_path, MOVIES_SCHEMA, sep)
     ratings = scan_delimited(spark, ratings_path, RATINGS_SCHEMA, sep)
     movies.createOrReplaceTempView("movies")
@@ -146,14 +150,12 @@ def import_ratings_text(spark: SparkSession, movies_path: str, ratings_path: str
 def export_movies_csv(spark: SparkSession, movies: DataFrame, path: str) -> DataFrame:
     """Write the catalogue as standard headerless CSV (quoted where needed,
     CR LF line ends, no trimming), replacing the folder, and read it back."""
-    from tessera.sources.delimited import read_csv_back, sink_csv
     sink_csv(movies.select("movie_id", "name", "genre"), path)
     return read_csv_back(spark, path, MOVIES_SCHEMA)
 
 
 def movies_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the movie catalogue as CSV and return what a reader gets back."""
-    from tessera.session import fresh_dir
     return export_movies_csv(spark, read_table(spark, data_dir, "movies"),
                              fresh_dir(spark, "movies-csv"))
 
@@ -163,14 +165,6 @@ def ratings_script_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     and text-search queries and write each result as CSV into its own
     folder.  Returns one row per output: query name, folder and the number
     of rows read back from it."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark.sql import functions as F
-
-    from tessera.plans import search
-    from tessera.session import fresh_dir
-    from tessera.sources.delimited import sink_csv
-
     root = fresh_dir(spark, "ratings-script")
     steps = [
         ("well_rated_movie_count", well_rated_movie_count),

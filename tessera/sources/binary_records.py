@@ -21,6 +21,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter,
                                     DataSourceReader, InputPartition,
@@ -28,6 +29,8 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter,
 from pyspark.sql.types import (DoubleType, FloatType, IntegerType, LongType,
                                StructField, StructType)
 
+from tessera.session import filesystem, ship_package
+
 # struct-module codes supported in a layout, with NumPy and Spark types.
 _CODES = {
     "i": ("<i4", IntegerType()),
@@ -50,13 +53,11 @@ def parse_layout(layout: str, names: list[str]):
 
 
 def _filesystem(uri: str):
-    from tessera.session import filesystem
     return filesystem(uri)
 
 
 def list_record_files(uri: str):
     """``[(path, size)]`` of the data files of a file or folder, by name."""
-    from pyarrow import fs as pafs
     fs, root = _filesystem(uri)
     info = fs.get_file_info(root)
     if info.type == pafs.FileType.File:
@@ -202,7 +203,6 @@ class FixedRecords(DataSource):
 
 
 def _register(spark: SparkSession) -> None:
-    from tessera.session import ship_package
     ship_package(spark)
     spark.dataSource.register(FixedRecords)
 
@@ -213,7 +213,6 @@ def write_records(df: DataFrame, path: str, layout: str) -> int:
     spark = df.sparkSession
     _register(spark)
     fs, root = _filesystem(path)
-    from pyarrow import fs as pafs
     if fs.get_file_info(root).type != pafs.FileType.NotFound:
         raise FileExistsError(f"{path} already exists")
     names = df.columns
