@@ -80,6 +80,14 @@ def glucose_hourly_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.explode_positions(glucose_hourly_arrays(spark, data_dir))
 
 
+def glucose_weekday_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday arrays flattened to one cell per bin and weekday, each
+    labelled with its Monday-first day name (positions from 6 on are
+    Sunday)."""
+    cells = RP.explode_positions(glucose_weekday_arrays(spark, data_dir), pos_name="weekday")
+    return cells.select("key", "weekday", RP.day_label(F.col("weekday")).alias("day"), "value")
+
+
 def glucose_array_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour-scale extent over the hourly arrays, seeded with 300 and 0."""
     return RP.array_extent(glucose_hourly_arrays(spark, data_dir))
@@ -128,6 +136,11 @@ GLUCOSE_HOURLY_CELLS_SQL = f"""
 SELECT bin AS key, hour, CAST(readings AS DOUBLE) AS value FROM ({GLUCOSE_HOURLY_GRID_SQL})
 """
 
+GLUCOSE_WEEKDAY_CELLS_SQL = f"""
+SELECT bin AS key, weekday, day, CAST(readings AS DOUBLE) AS value
+FROM ({GLUCOSE_WEEKDAY_GRID_SQL})
+"""
+
 GLUCOSE_ARRAY_EXTENT_SQL = f"""
 SELECT least(min(CAST(readings AS DOUBLE)), 300.0) AS min_value,
        greatest(max(CAST(readings AS DOUBLE)), 0.0) AS max_value

@@ -14,6 +14,7 @@ CASES = [
     (G.glucose_hourly_arrays, G.GLUCOSE_HOURLY_ARRAYS_SQL),
     (G.glucose_weekday_arrays, G.GLUCOSE_WEEKDAY_ARRAYS_SQL),
     (G.glucose_hourly_cells, G.GLUCOSE_HOURLY_CELLS_SQL),
+    (G.glucose_weekday_cells, G.GLUCOSE_WEEKDAY_CELLS_SQL),
     (G.glucose_array_extent, G.GLUCOSE_ARRAY_EXTENT_SQL),
     (G.reading_chunks, G.READING_CHUNKS_SQL),
     (RV.product_year_totals, RV.PRODUCT_YEAR_TOTALS_SQL),
