@@ -14,15 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.reports import utc_hour, value_bin
-from tessera.streaming.upsert_table import read_current, upsert_batch
+from tessera.streaming.upsert_table import compact, read_current, upsert_batch
 
 RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, timestamp bigint"
 READINGS_SCHEMA = "reading_id bigint, patient_id bigint, ts timestamp, glucose double"
 
 
-def _run(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> None:
+COMPACT_EVERY = 20
+RATING_KEYS, RATING_COLUMNS = ["movie_id"], ["reviews", "rating_rows", "rating_sum"]
+GRID_KEYS, GRID_COLUMNS = ["bin", "hour"], ["readings"]
+
+
+def _run(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str,
+         keys: list[str], columns: list[str]) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch, table, batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            compact(spark, table, keys, columns, batch_id)
 
     query = (stream.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", checkpoint)
@@ -45,12 +53,12 @@ def update_rating_summary(spark: SparkSession, source: str, table: str, checkpoi
     agg = ratings.groupBy("movie_id").agg(
         F.count("user_id").alias("reviews"), F.count("rating").alias("rating_rows"),
         F.sum("rating").alias("rating_sum"))
-    _run(spark, agg, table, checkpoint)
+    _run(spark, agg, table, checkpoint, RATING_KEYS, RATING_COLUMNS)
 
 
 def rating_summary(spark: SparkSession, table: str) -> DataFrame:
     """``(movie_id, reviews, rating_rows, avg_rating)`` as of the last batch."""
-    cur = read_current(spark, table, ["movie_id"], ["reviews", "rating_rows", "rating_sum"])
+    cur = read_current(spark, table, RATING_KEYS, RATING_COLUMNS)
     return cur.select("movie_id", "reviews", "rating_rows",
                       F.try_divide(F.col("rating_sum"), F.col("rating_rows").cast("double"))
                       .alias("avg_rating"))
@@ -64,9 +72,9 @@ def update_glucose_grid(spark: SparkSession, source: str, table: str, checkpoint
     agg = used.groupBy(value_bin(F.col("glucose")).alias("bin"),
                        utc_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("readings"))
-    _run(spark, agg, table, checkpoint)
+    _run(spark, agg, table, checkpoint, GRID_KEYS, GRID_COLUMNS)
 
 
 def glucose_grid(spark: SparkSession, table: str) -> DataFrame:
     """``(bin, hour, readings)`` for every cell seen so far."""
-    return read_current(spark, table, ["bin", "hour"], ["readings"])
+    return read_current(spark, table, GRID_KEYS, GRID_COLUMNS)

@@ -3,18 +3,25 @@
 Each micro-batch writes the rows it changed into its own ``batch_id=<n>``
 partition, once: a batch replayed after a failure finds its partition
 already committed and writes nothing, so no batch is counted twice and no
-file is ever deleted.  The
-current table is the latest version of each key (merge on read); readers
-never see a half-written batch because Spark commits each partition write
-as a whole.  Writes cost the changed keys only, never the whole table.
+file is ever deleted.  The current table is the latest version of each key
+(merge on read); readers never see a half-written batch because Spark
+commits each write as a whole.  Writes cost the changed keys only.
+
+So that reads do not grow with the stream's history, :func:`compact`
+writes the current table as a snapshot ``_snapshots/upto=<n>``; a read then
+combines the newest snapshot with the batches after it only (partition
+pruning skips the rest).  Snapshots are added, never replaced.
 """
 
 from __future__ import annotations
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import has_data_files
+from tessera.session import filesystem, has_data_files
+
+SNAPSHOTS = "_snapshots"
 
 
 def upsert_batch(batch: DataFrame, path: str, batch_id: int) -> None:
@@ -26,10 +33,65 @@ def upsert_batch(batch: DataFrame, path: str, batch_id: int) -> None:
      .write.mode("append").partitionBy("batch_id").parquet(path))
 
 
+def latest_snapshot(path: str) -> int | None:
+    """Batch id covered by the newest complete snapshot, if any."""
+    fs, root = filesystem(f"{path.rstrip('/')}/{SNAPSHOTS}")
+    if fs.get_file_info(root).type != pafs.FileType.Directory:
+        return None
+    done = []
+    for entry in fs.get_file_info(pafs.FileSelector(root, recursive=False)):
+        name = entry.base_name
+        if entry.type == pafs.FileType.Directory and name.startswith("upto="):
+            marker = fs.get_file_info(f"{entry.path}/_SUCCESS")
+            if marker.type == pafs.FileType.File:
+                done.append(int(name[len("upto="):]))
+    return max(done) if done else None
+
+
+def _versions(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    root = path.rstrip("/")
+    upto = latest_snapshot(root)
+    if not has_any_batch(root):
+        batches = None
+    else:
+        batches = spark.read.parquet(root)
+        if upto is not None:
+            batches = batches.filter(F.col("batch_id") > upto)
+    if upto is None:
+        return batches
+    snap = spark.read.parquet(f"{root}/{SNAPSHOTS}/upto={upto}").withColumn(
+        "batch_id", F.lit(upto).cast("long"))
+    return snap if batches is None else snap.unionByName(
+        batches.select(*snap.columns))
+
+
+def has_any_batch(path: str) -> bool:
+    fs, root = filesystem(path)
+    if fs.get_file_info(root).type != pafs.FileType.Directory:
+        return False
+    return any(e.type == pafs.FileType.Directory and e.base_name.startswith("batch_id=")
+               for e in fs.get_file_info(pafs.FileSelector(root, recursive=False)))
+
+
 def read_current(spark: SparkSession, path: str, keys: list[str],
                  columns: list[str]) -> DataFrame:
     """The newest version of every key."""
-    versions = spark.read.parquet(path)
+    versions = _versions(spark, path, columns)
+    if versions is None:
+        raise FileNotFoundError(f"{path} holds no batches yet")
     latest = versions.groupBy(*keys).agg(
         F.max_by(F.struct(*columns), F.col("batch_id")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns])
+
+
+def compact(spark: SparkSession, path: str, keys: list[str], columns: list[str],
+            batch_id: int) -> None:
+    """Write the table as of ``batch_id`` as a new snapshot (once)."""
+    target = f"{path.rstrip('/')}/{SNAPSHOTS}/upto={int(batch_id)}"
+    fs, root = filesystem(target)
+    if fs.get_file_info(root).type != pafs.FileType.NotFound:
+        # Written before (perhaps cut short by a failure); a snapshot
+        # without its success marker is never read, so skipping is safe.
+        return
+    current = read_current(spark, path, keys, columns)
+    current.write.mode("errorifexists").parquet(target)

@@ -46,3 +46,38 @@ def test_replayed_batch_is_written_once(spark, scratch):
     got = {r.k: r.v for r in read_current(spark, path, ["k"], ["v"]).collect()}
     assert got == {1: 6, 2: 7}
     assert spark.read.parquet(path).count() == 3
+
+
+def test_compaction_keeps_the_table_and_prunes_reads(spark, scratch):
+    from tessera.streaming.upsert_table import compact, latest_snapshot
+    path = os.path.join(scratch, "t")
+    schema = "k long, v long"
+    upsert_batch(spark.createDataFrame([(1, 1), (2, 2)], schema), path, 0)
+    upsert_batch(spark.createDataFrame([(1, 3)], schema), path, 1)
+    compact(spark, path, ["k"], ["v"], 1)
+    compact(spark, path, ["k"], ["v"], 1)
+    assert latest_snapshot(path) == 1
+    upsert_batch(spark.createDataFrame([(2, 5), (3, 7)], schema), path, 2)
+    got = {r.k: r.v for r in read_current(spark, path, ["k"], ["v"]).collect()}
+    assert got == {1: 3, 2: 5, 3: 7}
+    # An unfinished snapshot (no success marker) is ignored.
+    os.makedirs(os.path.join(path, "_snapshots", "upto=2"))
+    assert latest_snapshot(path) == 1
+    got = {r.k: r.v for r in read_current(spark, path, ["k"], ["v"]).collect()}
+    assert got == {1: 3, 2: 5, 3: 7}
+
+
+def test_long_stream_compacts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+    land, table, ckpt = (os.path.join(scratch, x) for x in ("in", "table", "ckpt"))
+    rows = [(u, u % 3, float(u % 5), u) for u in range(12)]
+    for i in range(6):
+        _write(spark, rows[2 * i: 2 * i + 2], S.RATINGS_SCHEMA, f"{land}/f{i}")
+    S.update_rating_summary(spark, f"{land}/*", table, ckpt)
+    from tessera.streaming.upsert_table import latest_snapshot
+    assert latest_snapshot(table) == 4
+    got = {r.movie_id: (r.reviews, r.avg_rating) for r in S.rating_summary(spark, table).collect()}
+    want = {}
+    for u, m, r, _ in rows:
+        want.setdefault(m, []).append(r)
+    assert got == {m: (len(v), sum(v) / len(v)) for m, v in want.items()}
