@@ -227,8 +227,9 @@ def read_records(spark: SparkSession, path: str, layout: str, names: list[str],
                  records_per_partition: int | None = None) -> DataFrame:
     """Read fixed-width records; with ``limit`` only the first ones."""
     _register(spark)
-    reader = spark.read.format("fixedrecords").option("layout", layout).option(
-        "names", ",".join(names))
+    # Giving the schema spares Spark a Python planning call to derive it.
+    reader = spark.read.format("fixedrecords").schema(parse_layout(layout, names)[1]).option(
+        "layout", layout).option("names", ",".join(names))
     if limit is not None:
         reader = reader.option("limit", str(limit))
     if records_per_partition is not None:
