@@ -115,3 +115,24 @@ def test_two_hop_with_a_hot_root_matches_brute_force(spark):
     got_r = sorted(map(tuple, NB.friends_two_hop(df, 0, 10).collect()))
     assert got_f == _brute_two_hop(rows, 0, 10, inbound=True)
     assert got_r == _brute_two_hop(rows, 0, 10, inbound=False)
+
+
+def test_record_commit_keeps_one_attempt_per_partition(scratch):
+    import numpy as np
+
+    dtype, _ = B.parse_layout("<qq", ["a", "b"])
+    out = os.path.join(scratch, "recs")
+    writer = B._Writer({"path": out, "job_id": "j1"}, dtype)
+    tmp = os.path.join(out, "_temporary-j1")
+    os.makedirs(tmp)
+    # Attempt 0 of partition 3 failed half-way; attempt 1 finished.
+    with open(os.path.join(tmp, "part-00003-attempt-0.bin"), "wb") as f:
+        f.write(b"\x01" * 8)
+    good = np.array([(1, 2), (3, 4)], dtype=dtype).tobytes()
+    with open(os.path.join(tmp, "part-00003-attempt-1.bin"), "wb") as f:
+        f.write(good)
+    writer.commit([B._Committed(os.path.join(tmp, "part-00003-attempt-1.bin"),
+                                os.path.join(out, "part-00003.bin"), len(good))])
+    assert sorted(os.listdir(out)) == ["part-00003.bin"]
+    with open(os.path.join(out, "part-00003.bin"), "rb") as f:
+        assert f.read() == good
