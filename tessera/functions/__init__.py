@@ -1,0 +1 @@
+"""Column expressions: tokeniser, rounding, scales and repeatable hashing."""

@@ -1,0 +1 @@
+"""DataFrame-in, DataFrame-out operators that the jobs are built from."""

@@ -1,0 +1 @@
+"""Readers and writers: delimited text, nested JSON, fixed-width records."""

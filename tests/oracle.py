@@ -38,6 +38,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 6)
     if v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
+        return v.tz_convert("UTC").tz_localize(None)
     return v
 
 

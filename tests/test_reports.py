@@ -72,3 +72,8 @@ def test_array_extent_seeds_and_weekday_labels(spark):
     assert tuple(RP.array_extent(df).first()) == (300.0, 400.0)
     labels = spark.range(8).select(RP.day_label(F.col("id").cast("int")).alias("d")).collect()
     assert [r.d for r in labels][-3:] == ["Saturday", "Sunday", "Sunday"]
+
+
+def test_oracle_compares_timestamps_across_engines(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/readings.parquet").select("reading_id", "ts")
+    assert_same(df, duck(sf001, "SELECT reading_id, ts FROM readings"))
