@@ -136,3 +136,19 @@ def test_record_commit_keeps_one_attempt_per_partition(scratch):
     assert sorted(os.listdir(out)) == ["part-00003.bin"]
     with open(os.path.join(out, "part-00003.bin"), "rb") as f:
         assert f.read() == good
+
+
+def test_record_limit_spans_files_in_name_order(spark, scratch):
+    import numpy as np
+
+    dtype, _ = B.parse_layout("<qq", ["a", "b"])
+    folder = os.path.join(scratch, "multi")
+    os.makedirs(folder)
+    for i, start in enumerate((0, 10, 20)):
+        recs = np.array([(start + j, -(start + j)) for j in range(10)], dtype=dtype)
+        with open(os.path.join(folder, f"part-{i:05d}.bin"), "wb") as f:
+            f.write(recs.tobytes())
+    got = [r.a for r in B.read_records(spark, folder, "<qq", ["a", "b"], limit=15,
+                                       records_per_partition=4).collect()]
+    assert sorted(got) == list(range(15))
+    assert B.read_records(spark, folder, "<qq", ["a", "b"]).count() == 30
