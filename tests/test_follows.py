@@ -152,3 +152,19 @@ def test_record_limit_spans_files_in_name_order(spark, scratch):
                                        records_per_partition=4).collect()]
     assert sorted(got) == list(range(15))
     assert B.read_records(spark, folder, "<qq", ["a", "b"]).count() == 30
+
+
+def test_record_abort_removes_only_its_temporary_files(scratch):
+    dtype, _ = B.parse_layout("<qq", ["a", "b"])
+    out = os.path.join(scratch, "recs")
+    os.makedirs(out)
+    with open(os.path.join(out, "keep.txt"), "w") as f:
+        f.write("not ours")
+    writer = B._Writer({"path": out, "job_id": "j2"}, dtype)
+    tmp = os.path.join(out, "_temporary-j2")
+    os.makedirs(tmp)
+    temp = os.path.join(tmp, "part-00000-attempt-0.bin")
+    with open(temp, "wb") as f:
+        f.write(b"\x00" * 16)
+    writer.abort([B._Committed(temp, os.path.join(out, "part-00000.bin"), 16)])
+    assert sorted(os.listdir(out)) == ["keep.txt"]
