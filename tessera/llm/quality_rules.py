@@ -100,6 +100,18 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, prior: float = 2.0) -> np.nd
     return np.log(target / target.sum() / corpus)
 
 
+def verdicts(texts: Texts, weights: np.ndarray, least_ratio: float = -0.1
+             ) -> dict[str, np.ndarray]:
+    """The measures of each text, ``base_failed``, ``log_ratio`` and ``kept``."""
+    out = measures(texts)
+    row, bucket = ngram_buckets(texts)
+    ratio = (np.bincount(row, weights[bucket], minlength=texts.n)
+             / np.maximum(np.bincount(row, minlength=texts.n), 1))
+    failed = (out["n_words"] < 10) | (100 * out["n_repeat_words"] > 20 * out["n_words"])
+    return out | {"base_failed": failed, "log_ratio": ratio,
+                  "kept": ~failed & (ratio >= least_ratio)}
+
+
 def quality_rules(docs: DataFrame, trusted: DataFrame, least_ratio: float = -0.1) -> DataFrame:
     """``(doc_id, counts..., base_failed, log_ratio, kept)`` per row of
     ``docs(doc_id, text)``.
@@ -114,13 +126,7 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, least_ratio: float = -0.1
     weights = log_ratios(docs, trusted)
 
     def work(rows, texts):
-        out = measures(texts)
-        row, bucket = ngram_buckets(texts)
-        total = np.bincount(row, weights[bucket], minlength=texts.n)
-        ratio = total / np.maximum(np.bincount(row, minlength=texts.n), 1)
-        failed = (out["n_words"] < 10) | (100 * out["n_repeat_words"] > 20 * out["n_words"])
-        return out | {"doc_id": rows.column("doc_id"), "base_failed": failed, "log_ratio": ratio,
-                      "kept": ~failed & (ratio >= least_ratio)}
+        return verdicts(texts, weights, least_ratio) | {"doc_id": rows.column("doc_id")}
 
     return map_texts(
         docs.select("doc_id", "text"), "text",

@@ -201,6 +201,27 @@ def map_texts(docs: DataFrame, column: str, schema: str,
     return docs.mapInArrow(run, schema)
 
 
+def filter_texts(docs: DataFrame, column: str,
+                 keep: Callable[[Texts], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` whose text passes ``keep(texts) -> mask``, with
+    all their columns and without a join."""
+    ship_package(docs.sparkSession)
+
+    def run(batches):
+        for batch in batches:
+            for rows in blocks(batch, column):
+                yield rows.filter(pa.array(keep(Texts(rows.column(column)))))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def broadcast_if_few(rows: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """``rows``, written out and marked for broadcast if there are at most
+    ``limit`` of them; meant for narrow rows such as ids."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
 def bounded_sample(rows: DataFrame, key: str, n: int, seed: int = 0) -> DataFrame:
     """At most ``n`` rows, the same in every run: those whose key hashes
     lowest.  Small enough to broadcast for a modest ``n``."""
