@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tessera.llm.texts import blocks
+from tessera.llm.texts import blocks, broadcast_if_few
 from tessera.session import fresh_dir, ship_package
 
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -221,7 +221,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     before = Window.partitionBy("length").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("length", "chunk",
                           F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
-    out = numbered.join(bases, ["length", "chunk"])
+    out = numbered.join(broadcast_if_few(bases, 500_000), ["length", "chunk"])
 
     @F.pandas_udf("sequence long, offset long")
     def place(length, number):
