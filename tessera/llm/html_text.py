@@ -44,6 +44,8 @@ FRAME_WORDS = frozenset(
     "newsletter notice notification pagination pager popup promo promotion recommended related "
     "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe "
     "tags teaser toolbar warning widget".split())
+#: Words in the names of elements that hold an article.
+CONTENT_WORDS = frozenset("article content entry main post story".split())
 _WORD = re.compile(r"[a-z]+")
 
 FRAME_COST, ARTICLE_GAIN, BESIDE, TOGETHER = 8.0, 2.5, 0.6, 0.4
@@ -56,14 +58,15 @@ class _Element:
         self.tag, self.framed, self.article, self.node = tag, framed, article, node
 
 
-def _framed(tag: str, attributes: str, within: _Element) -> bool:
-    if within.framed or tag in FRAME and not (tag == "header" and within.article):
-        return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return bool(names and not FRAME_WORDS.isdisjoint(_WORD.findall(names))
-                or _HIDDEN.search(attributes))
+def _place(tag: str, attributes: str, within: _Element) -> tuple[bool, bool]:
+    """Whether an element is part of the page's frame, and of an article."""
+    framed = within.framed or tag in FRAME and not (tag == "header" and within.article)
+    article = within.article or tag in ("article", "main")
+    if framed or not attributes or tag in ("html", "body"):
+        return framed, article
+    names = _WORD.findall(" ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower())
+    return (not FRAME_WORDS.isdisjoint(names) or bool(_HIDDEN.search(attributes)),
+            article or not CONTENT_WORDS.isdisjoint(names))
 
 
 def text_blocks(html: str) -> tuple[list[str], list[float], list[int]]:
@@ -115,13 +118,13 @@ def text_blocks(html: str) -> tuple[list[str], list[float], list[int]]:
             if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack[-1].tag == tag:
                 stack.pop()  # these end where the next one starts
             own = stack[-1]
-            framed = _framed(tag, found[4], own)
+            framed, article = _place(tag, found[4], own)
             if tag != "p" and not re.fullmatch("h[1-6]", tag):
                 containers += 1
                 node = containers
             else:
                 node = own.node
-            stack.append(_Element(tag, framed, own.article or tag in ("article", "main"), node))
+            stack.append(_Element(tag, framed, article, node))
             if len(stack) > 500:  # unclosed elements by the thousand nest no further
                 del stack[1]
     words.append(html[at:])
