@@ -86,3 +86,22 @@ def scaled_degree(edges: DataFrame, lo: float = 4.0, hi: float = 13.0) -> DataFr
     radius = (F.lit(lo) if span == 0 else
               F.lit(lo) + (F.col("degree") - F.lit(ext.lo)) / F.lit(span) * F.lit(hi - lo))
     return deg.select("node", "degree", radius.cast("double").alias("radius"))
+
+
+def node_report(edges: DataFrame) -> DataFrame:
+    """``(node, degree, max_inbound, net)`` of every node of
+    ``edges(src, dst, weight)``, in one aggregation by node.
+
+    ``max_inbound`` is NULL without an inbound edge and never below 0;
+    ``net`` is inbound minus outbound weight over edges heavier than 1, NULL
+    without one.
+    """
+    heavy = F.when(F.col("weight") > 1, F.col("weight").cast("long"))
+    ends = edges.select(F.inline(F.array(
+        F.struct(F.col("dst").alias("node"), F.greatest("weight", F.lit(0)).alias("inbound"),
+                 heavy.alias("flow")),
+        F.struct(F.col("src").alias("node"), F.lit(None).cast("int").alias("inbound"),
+                 (-heavy).alias("flow")))))
+    return ends.groupBy("node").agg(
+        F.count(F.lit(1)).alias("degree"), F.max("inbound").alias("max_inbound"),
+        F.sum("flow").alias("net"))

@@ -4,8 +4,8 @@
 task.  Instead the rows are range-partitioned by the order key and sorted
 within partitions, materialised once (a reliable checkpoint, so retries see
 the same rows), numbered inside each partition, and shifted by the row
-counts of the partitions before them.  Only one count per partition
-reaches the driver.
+counts of the partitions before them.  One count per partition reaches the
+driver and goes back as a small broadcast table.
 """
 
 from __future__ import annotations
@@ -36,14 +36,14 @@ def dense_index_with_count(df: DataFrame, order: list, name: str = "index",
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
     ranged = ranged.checkpoint(eager=True)
-    counts = dict(ranged.groupBy("_pid").count().collect())
-    n_parts = ranged.rdd.getNumPartitions()
-    sizes = [counts.get(p, 0) for p in range(n_parts)]
-    starts = [0] + list(accumulate(sizes))[:-1]
-    offsets = F.array(*[F.lit(s).cast("long") for s in starts]) if starts else F.array()
+    counts = sorted(ranged.groupBy("_pid").count().collect())
+    starts = accumulate((r["count"] for r in counts), initial=0)
+    offsets = spark.createDataFrame([(r["_pid"], s) for r, s in zip(counts, starts)],
+                                    "_pid int, _start long")
     first_mono = F.shiftleft(F.col("_pid").cast("long"), 33)
-    index = F.element_at(offsets, F.col("_pid") + 1) + (F.col("_mono") - first_mono)
-    return ranged.withColumn(name, index).drop("_pid", "_mono"), sum(sizes)
+    index = F.col("_start") + F.col("_mono") - first_mono
+    out = ranged.join(F.broadcast(offsets), "_pid").withColumn(name, index)
+    return out.drop("_pid", "_mono", "_start"), sum(r["count"] for r in counts)
 
 
 def file_order_index(df: DataFrame, name: str = "row_id") -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import work_root
+
 
 def _first_n(edges: DataFrame, root, n: int, inbound: bool) -> DataFrame:
     key, other = ("dst", "src") if inbound else ("src", "dst")
@@ -58,3 +60,44 @@ def friends_two_hop(edges: DataFrame, root, n: int = 10) -> DataFrame:
     """Hop 1: the first ``n`` accounts the root follows; hop 2: the first
     ``n`` accounts each of them follows."""
     return _two_hop(edges, root, n, inbound=False)
+
+
+def hops_to(edges: DataFrame, root: int) -> DataFrame:
+    """``(account, hops)``: the least number of edges ``src -> dst`` that lead
+    from each account to ``root``; accounts without a way are absent.
+
+    Each round joins the accounts found last to their followers and drops
+    those known before.  Rounds are checkpointed, and there are as many as
+    the longest of the shortest ways.
+    """
+    spark = edges.sparkSession
+    work_root(spark)
+    pairs = edges.select("src", "dst").filter("src != dst").distinct().checkpoint()
+    found = last = spark.range(1).select(F.lit(root).cast("long").alias("account"),
+                                         F.lit(0).alias("hops")).checkpoint()
+    while True:
+        reached = pairs.join(last, pairs.dst == last.account).select(
+            F.col("src").alias("account"), (F.col("hops") + 1).alias("hops")).distinct()
+        last = reached.join(found.select("account"), "account", "left_anti").checkpoint()
+        if last.isEmpty():
+            return found
+        found = found.unionByName(last).checkpoint()
+
+
+def suggestions(edges: DataFrame, n: int = 10) -> DataFrame:
+    """``(account, rank, suggestion, shared)``: up to ``n`` accounts that
+    most of the accounts one follows follow, and one does not yet.
+
+    Paths of two edges are counted by their ends; a much followed account in
+    the middle is a large join key, which adaptive execution splits.
+    """
+    pairs = edges.select("src", "dst").filter("src != dst").distinct()
+    first = pairs.select(F.col("src").alias("account"), F.col("dst").alias("middle"))
+    second = pairs.select(F.col("src").alias("middle"), F.col("dst").alias("suggestion"))
+    shared = (first.join(second, "middle").filter("account != suggestion")
+              .groupBy("account", "suggestion").agg(F.count(F.lit(1)).alias("shared")))
+    known = pairs.select(F.col("src").alias("account"), F.col("dst").alias("suggestion"))
+    new = shared.join(known, ["account", "suggestion"], "left_anti")
+    order = Window.partitionBy("account").orderBy(F.desc("shared"), "suggestion")
+    return new.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n).select(
+        "account", "rank", "suggestion", "shared")

@@ -129,16 +129,16 @@ def count_common_interests(ratings: DataFrame, movies: DataFrame,
         F.count(F.lit(1)).alias("pairs"))
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null users per movie (HyperLogLog++).
+def approx_distinct_raters(ratings: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null users per movie (HyperLogLog sketch).
 
-    ``rsd=0.01`` keeps every estimate well inside 5% and, through linear
-    counting on small groups, within one of the exact count below 20.
-    The sketches merge map-side, so a hot movie costs one sketch per
-    partition in the shuffle.
+    A sketch of ``2**lg_k`` registers errs by well under 5%, and starts as a
+    plain list of hashes, so small groups are exact and cheap.  Sketches
+    merge map-side: a hot movie costs one per partition in the shuffle.
     """
+    sketch = F.hll_sketch_agg("user_id", lg_k)
     return ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("raters"))
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias("raters"))
 
 
 def first_genre_group(movies: DataFrame) -> DataFrame:

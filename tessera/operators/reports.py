@@ -115,9 +115,14 @@ def running_offset(df: DataFrame, key: str, order: str, size: str,
     ).drop("_step")
 
 
-def normalize_by_max(df: DataFrame, key: str, measures: dict) -> DataFrame:
+def normalize_by_max(df: DataFrame, key: str | None, measures: dict) -> DataFrame:
     """``measure / max(measure within key)`` for each ``{column: name}``;
-    NULL when the value or the maximum is NULL or 0."""
+    NULL when the value or the maximum is NULL or 0.  Without a key the
+    maximum is that of all rows, read by one small aggregate first."""
+    if key is None:
+        top = df.agg(*[F.max(c).alias(c) for c in measures]).first()
+        return df.withColumns({name: F.try_divide(F.col(c).cast("double"), F.lit(top[c]).cast("double"))
+                               for c, name in measures.items()})
     w = Window.partitionBy(key)
     out = df
     for col, name in measures.items():

@@ -48,9 +48,11 @@ def count_matching_any(docs: DataFrame, terms=("death", "life"),
 
 def with_min_gap(docs: DataFrame, a: str, b: str, text_col: str = "overview"):
     """Documents that may hold both terms, with ``_gap``: the smallest
-    token distance between them (NULL when either is missing)."""
+    token distance between them (NULL when either is missing).  The tokens
+    are bound once and used by all parts of the measure."""
+    once = F.transform(F.array(tokens(F.col(text_col))), lambda t: min_gap(t, a, b))
     return docs.filter(_mentions(F.col(text_col), [a, b], every=True)).withColumn(
-        "_gap", min_gap(tokens(F.col(text_col)), a, b))
+        "_gap", F.get(once, 0))
 
 
 def match_near(docs: DataFrame, a: str = "life", b: str = "about",
@@ -59,8 +61,10 @@ def match_near(docs: DataFrame, a: str = "life", b: str = "about",
     """Ids of documents where ``a`` and ``b`` occur with at most ``gap``
     tokens between them, in either order (``1 <= |pa - pb| <= gap + 1``).
     One row per matching document row."""
-    return with_min_gap(docs, a, b, text_col).filter(
-        F.col("_gap").between(1, gap + 1)).select(F.col(id_col).alias("id"))
+    return docs.filter(_mentions(F.col(text_col), [a, b], every=True)).filter(
+        F.exists(F.array(tokens(F.col(text_col))),
+                 lambda t: F.coalesce(min_gap(t, a, b) <= gap + 1, F.lit(False)))
+    ).select(F.col(id_col).alias("id"))
 
 
 def match_far(docs: DataFrame, a: str = "life", b: str = "about",
@@ -79,8 +83,8 @@ def match_far(docs: DataFrame, a: str = "life", b: str = "about",
     id.)
     """
     scored = with_min_gap(docs, a, b, text_col).select(
-        F.col(id_col).alias("id"), "_gap").filter(F.col("_gap").isNotNull())
-    near = F.col("_gap").between(1, gap + 1)
+        F.col(id_col).alias("id"), "_gap")
+    near = F.coalesce(F.col("_gap").between(1, gap + 1), F.lit(False))
     null_near = scored.filter(F.col("id").isNull() & near).exists()
     per_id = scored.groupBy("id").agg(
         F.max(near.cast("int")).alias("_near"),

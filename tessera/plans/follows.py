@@ -211,3 +211,33 @@ UNION ALL SELECT 'friends' AS file, src, dst FROM ({FRIEND_TWO_HOP_SQL})
 """
 
 FOLLOWS_BINARY_ROUNDTRIP_SQL = "SELECT src, dst FROM follows"
+
+
+def follower_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow steps from every account to account 0."""
+    return NB.hops_to(read_table(spark, data_dir, "follows"), 0)
+
+
+FOLLOWER_DISTANCES_SQL = """
+WITH RECURSIVE walk(account, hops) AS (
+    SELECT CAST(0 AS BIGINT), 0
+    UNION
+    SELECT f.src, w.hops + 1 FROM walk w JOIN follows f ON f.dst = w.account WHERE w.hops < 40)
+SELECT account, min(hops) AS hops FROM walk GROUP BY account
+"""
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten accounts for every account to follow."""
+    return NB.suggestions(read_table(spark, data_dir, "follows"))
+
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
+c AS (SELECT a.src AS account, b.dst AS suggestion, count(*) AS shared
+      FROM e a JOIN e b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY ALL)
+SELECT account, CAST(row_number() OVER (PARTITION BY account ORDER BY shared DESC, suggestion) AS INTEGER) AS rank,
+       suggestion, shared
+FROM c ANTI JOIN e ON c.account = e.src AND c.suggestion = e.dst
+QUALIFY rank <= 10
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import graph as G
+from tessera.operators.relational import split_fields
 from tessera.session import fresh_dir, read_table
 from tessera.sources import delimited as D
 
@@ -135,3 +136,22 @@ FROM links
 """
 
 LINKS_AS_TABLE_SQL = "SELECT src, dst, weight FROM links"
+
+
+def edge_lines_node_report(spark: SparkSession, edges_path: str, out_dir: str) -> DataFrame:
+    """Degree, largest inbound weight and net weight of every node of raw
+    tab-separated edge lines, written as tab-separated text and returned.
+    Fields are picked by position; a malformed weight fails the job."""
+    edges = split_fields(D.scan_text_lines(spark, edges_path), "value", "\t",
+                         ["src", "dst", "weight"], ["string", "string", "int"])
+    D.sink_tsv(G.node_report(edges), out_dir)
+    return D.scan_edge_list(spark, out_dir, "node string, degree bigint, max_inbound int, net bigint")
+
+
+EDGE_LINES_NODE_REPORT_SQL = """
+SELECT node, count(*) AS degree, max(inbound) AS max_inbound, CAST(sum(flow) AS BIGINT) AS net
+FROM (SELECT dst AS node, greatest(weight, 0) AS inbound, CASE WHEN weight > 1 THEN weight END AS flow
+      FROM links
+      UNION ALL SELECT src, NULL, CASE WHEN weight > 1 THEN -weight END FROM links)
+GROUP BY node
+"""

@@ -124,3 +124,16 @@ SELECT product, quarter, CAST(value AS BIGINT) AS value,
          / 100 AS share
 FROM r
 """
+
+
+def product_bar_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's yearly total as a fraction of the largest total."""
+    totals = year_totals(_table(spark, data_dir)).drop("label")
+    return RP.normalize_by_max(totals, None, {"total": "bar"})
+
+
+PRODUCT_BAR_LENGTHS_SQL = """
+SELECT product, total, total / nullif(max(total) OVER (), 0)::DOUBLE AS bar
+FROM (SELECT product, CAST(freq.Q1 AS BIGINT) + freq.Q2 + freq.Q3 + freq.Q4 AS total
+      FROM product_quarters)
+"""

@@ -30,16 +30,10 @@ def overview_far_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_match_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review count and mean rating of each movie whose summary has life
-    near about; movies without ratings get 0 reviews.  Ratings are reduced
-    to the matched movies by a semi-join before aggregating, so only their
-    rows are aggregated."""
-    work_root(spark)
-    # The matched ids are few; materialise them once for both joins.
-    near = T.match_near(read_table(spark, data_dir, "overviews")).distinct() \
-        .checkpoint(eager=True)
-    ratings = read_table(spark, data_dir, "ratings")
-    matched = ratings.join(near, ratings.movie_id == near.id, "left_semi")
-    stats = R.movie_stats(matched)
+    near about; movies without ratings get 0 reviews.  Ratings are aggregated
+    first, so a movie with a large share of them is one row when joined."""
+    near = T.match_near(read_table(spark, data_dir, "overviews")).distinct()
+    stats = R.movie_stats(read_table(spark, data_dir, "ratings"))
     joined = near.join(stats, near.id == stats.movie_id, "left")
     return joined.select(
         near.id, F.coalesce(stats.reviews, F.lit(0)).alias("reviews"),

@@ -71,17 +71,6 @@ def filesystem(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def has_data_files(uri: str) -> bool:
-    """True when the folder exists and holds at least one data file."""
-    from pyarrow import fs as pafs
-    fs, root = filesystem(uri)
-    if fs.get_file_info(root).type != pafs.FileType.Directory:
-        return False
-    entries = fs.get_file_info(pafs.FileSelector(root, recursive=False))
-    return any(e.type == pafs.FileType.File and not e.base_name.startswith(("_", "."))
-               for e in entries)
-
-
 _SHIPPED: set = set()
 
 

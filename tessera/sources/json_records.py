@@ -4,33 +4,29 @@ schema with ``multiLine``, since such files are one JSON value each."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.operators.indexing import dense_index
-
 
 def write_json_array(df: DataFrame, path: str, order: list) -> None:
     """Write ``df`` as one file holding a JSON array of objects, in the
-    order of ``order``.  Rows are framed as ``[`` / ``,`` lines plus a
-    closing ``]`` and streamed by one writer task, which is what a single
-    file requires; nothing is gathered in memory."""
-    numbered = dense_index(df.select(F.to_json(F.struct(*df.columns)).alias("_j"),
-                                     *order), order, "_i")
-    body = numbered.select(
-        F.col("_i"),
-        F.concat(F.when(F.col("_i") == 0, F.lit("[")).otherwise(F.lit(",")),
-                 F.col("_j")).alias("value"))
+    order of ``order``.  One task sorts and writes the lines, which is what
+    a single file requires; they spill rather than gather in memory.
+
+    The brackets are lines of their own, and every record but the last in
+    order ends with a comma."""
     spark = df.sparkSession
-    closing = spark.range(1).select(F.lit(None).cast("long").alias("_i"),
-                                    F.lit("]").alias("value"))
-    opening = spark.range(1).select(F.lit(-1).cast("long").alias("_i"),
-                                    F.lit("[").alias("value"))
-    has_rows = body.limit(1).count() > 0
-    lines = body.unionByName(closing) if has_rows else opening.unionByName(closing)
-    lines.orderBy(F.col("_i").asc_nulls_last()).coalesce(1).select("value") \
-        .write.mode("errorifexists").text(path)
+    keys = [(c if isinstance(c, Column) else F.col(c)).alias(f"_k{i}") for i, c in enumerate(order)]
+    names = [f"_k{i}" for i in range(len(keys))]
+    record = df.select(F.lit(1).alias("_part"), F.to_json(F.struct(*df.columns)).alias("value"), *keys)
+    frame = spark.createDataFrame([(0, "["), (2, "]")], "_part int, value string")
+    lines = record.unionByName(frame, allowMissingColumns=True).repartition(1)
+    one = Window.partitionBy(F.lit(0)).orderBy("_part", *names)
+    comma = (F.col("_part") == 1) & (F.lead("_part").over(one) == 1)
+    (lines.withColumn("value", F.concat("value", F.when(comma, ",").otherwise("")))
+     .sortWithinPartitions("_part", *names).select("value")
+     .write.mode("errorifexists").text(path))
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

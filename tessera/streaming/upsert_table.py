@@ -1,82 +1,78 @@
 """A keyed summary table that streaming jobs upsert into.
 
-Each micro-batch writes the rows it changed into its own ``batch_id=<n>``
-partition, once: a batch replayed after a failure finds its partition
-already committed and writes nothing, so no batch is counted twice and no
-file is ever deleted.  The current table is the latest version of each key
-(merge on read); readers never see a half-written batch because Spark
-commits each write as a whole.  Writes cost the changed keys only.
+Each attempt to write a micro-batch has a folder of its own, and only a folder
+with Spark's success marker counts.  A batch replayed after a failure writes
+nothing if an earlier attempt finished, and everything again if it did not,
+so no batch is lost or counted twice and no file is ever deleted.  The current
+table is the latest version of each key (merge on read).  Writes cost the
+changed keys only.
 
 So that reads do not grow with the stream's history, :func:`compact`
 writes the current table as a snapshot ``_snapshots/upto=<n>``; a read then
-combines the newest snapshot with the batches after it only (partition
-pruning skips the rest).  Snapshots are added, never replaced.
+combines the newest snapshot with the batches after it only.  Snapshots are added, never replaced.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import filesystem, has_data_files
+from tessera.session import filesystem
 
 SNAPSHOTS = "_snapshots"
+BATCHES = "_batches"
 
 
 def upsert_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     """Record the rows of one micro-batch as the newest version of their
     keys, unless that batch is already recorded."""
-    if has_data_files(f"{path.rstrip('/')}/batch_id={int(batch_id)}"):
+    if int(batch_id) in finished_batches(path):
         return
     (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-     .write.mode("append").partitionBy("batch_id").parquet(path))
+     .write.mode("errorifexists")
+     .parquet(f"{path.rstrip('/')}/{BATCHES}/{int(batch_id)}-{uuid.uuid4().hex}"))
+
+
+def _marked(folder: str) -> list[str]:
+    """Names of the folders in ``folder`` that hold a success marker."""
+    fs, root = filesystem(folder)
+    if fs.get_file_info(root).type != pafs.FileType.Directory:
+        return []
+    return sorted(e.base_name for e in fs.get_file_info(pafs.FileSelector(root, recursive=False))
+                  if e.type == pafs.FileType.Directory
+                  and fs.get_file_info(f"{e.path}/_SUCCESS").type == pafs.FileType.File)
+
+
+def finished_batches(path: str) -> dict[int, str]:
+    """Folder of each recorded batch, by batch id."""
+    root = f"{path.rstrip('/')}/{BATCHES}"
+    return {int(name.partition("-")[0]): f"{root}/{name}" for name in _marked(root)}
 
 
 def latest_snapshot(path: str) -> int | None:
     """Batch id covered by the newest complete snapshot, if any."""
-    fs, root = filesystem(f"{path.rstrip('/')}/{SNAPSHOTS}")
-    if fs.get_file_info(root).type != pafs.FileType.Directory:
-        return None
-    done = []
-    for entry in fs.get_file_info(pafs.FileSelector(root, recursive=False)):
-        name = entry.base_name
-        if entry.type == pafs.FileType.Directory and name.startswith("upto="):
-            marker = fs.get_file_info(f"{entry.path}/_SUCCESS")
-            if marker.type == pafs.FileType.File:
-                done.append(int(name[len("upto="):]))
-    return max(done) if done else None
-
-
-def _versions(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    root = path.rstrip("/")
-    upto = latest_snapshot(root)
-    if not has_any_batch(root):
-        batches = None
-    else:
-        batches = spark.read.parquet(root)
-        if upto is not None:
-            batches = batches.filter(F.col("batch_id") > upto)
+    names = _marked(f"{path.rstrip('/')}/{SNAPSHOTS}")
+    return max((int(n[len("upto="):]) for n in names if n.startswith("upto=")), default=None)
+
+
+def _versions(spark: SparkSession, path: str) -> DataFrame | None:
+    upto = latest_snapshot(path)
+    newer = [folder for n, folder in finished_batches(path).items() if upto is None or n > upto]
+    batches = spark.read.parquet(*newer) if newer else None
     if upto is None:
         return batches
-    snap = spark.read.parquet(f"{root}/{SNAPSHOTS}/upto={upto}").withColumn(
+    snap = spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOTS}/upto={upto}").withColumn(
         "batch_id", F.lit(upto).cast("long"))
-    return snap if batches is None else snap.unionByName(
-        batches.select(*snap.columns))
-
-
-def has_any_batch(path: str) -> bool:
-    fs, root = filesystem(path)
-    if fs.get_file_info(root).type != pafs.FileType.Directory:
-        return False
-    return any(e.type == pafs.FileType.Directory and e.base_name.startswith("batch_id=")
-               for e in fs.get_file_info(pafs.FileSelector(root, recursive=False)))
+    return snap if batches is None else snap.unionByName(batches.select(*snap.columns))
 
 
 def read_current(spark: SparkSession, path: str, keys: list[str],
                  columns: list[str]) -> DataFrame:
     """The newest version of every key."""
-    versions = _versions(spark, path, columns)
+    versions = _versions(spark, path)
     if versions is None:
         raise FileNotFoundError(f"{path} holds no batches yet")
     latest = versions.groupBy(*keys).agg(

@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = ["movies", "ratings", "overviews", "bigrams", "links", "follows",
           "readings", "forest_rows", "race_results", "team_rosters",
-          "colleges", "product_quarters"]
+          "colleges", "product_quarters", "measurements"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

@@ -75,3 +75,9 @@ def test_bigram_ratio_of_sums(spark):
     assert got == [("a b", 20.0), ("c d", 20.0), ("e f", None)]
     years = {r.bigram: (r.years, r.year_rows) for r in T.distinct_years(df).collect()}
     assert years["a b"] == (["2000", "2001"], 2)
+
+
+def test_near_match_tokenises_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "life about")], "id long, overview string")
+    plan = T.match_near(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1

@@ -2,7 +2,7 @@ import datetime as dt
 import os
 
 from tessera.streaming import summaries as S
-from tessera.streaming.upsert_table import read_current, upsert_batch
+from tessera.streaming.upsert_table import finished_batches, read_current, upsert_batch
 
 
 def _write(spark, rows, schema, path):
@@ -45,7 +45,26 @@ def test_replayed_batch_is_written_once(spark, scratch):
     upsert_batch(spark.createDataFrame([(1, 6)], "k long, v long"), path, 1)
     got = {r.k: r.v for r in read_current(spark, path, ["k"], ["v"]).collect()}
     assert got == {1: 6, 2: 7}
-    assert spark.read.parquet(path).count() == 3
+    assert len(finished_batches(path)) == 2
+
+
+def test_half_written_batch_is_written_again(spark, scratch):
+    path = os.path.join(scratch, "t")
+    rows = spark.createDataFrame([(k, k) for k in range(8)], "k long, v long")
+    upsert_batch(rows, path, 0)
+    # What a crash in the middle of a commit leaves: some files, no marker.
+    os.remove(os.path.join(finished_batches(path)[0], "_SUCCESS"))
+    some = sorted(f for f in os.listdir(next(iter(_batch_folders(path)))) if f.endswith(".parquet"))
+    os.remove(os.path.join(next(iter(_batch_folders(path))), some[0]))
+    assert not finished_batches(path)
+    upsert_batch(rows, path, 0)
+    got = {r.k: r.v for r in read_current(spark, path, ["k"], ["v"]).collect()}
+    assert got == {k: k for k in range(8)}
+
+
+def _batch_folders(path):
+    root = os.path.join(path, "_batches")
+    return [os.path.join(root, d) for d in sorted(os.listdir(root))]
 
 
 def test_compaction_keeps_the_table_and_prunes_reads(spark, scratch):
