@@ -22,7 +22,7 @@ from tessera.llm.pieces import PieceEncoder
 from tessera.llm.texts import map_texts
 
 _NEVER = 1 << 40
-KNOWN_PAIRS = 1_000_000
+KNOWN_PAIRS = 300_000
 
 
 class BytePairCodec:

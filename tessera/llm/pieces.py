@@ -24,7 +24,7 @@ WHITE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028
          0x205F, 0x3000]
 #: English endings that follow an apostrophe as pieces of their own.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
-KNOWN_PIECES = 800_000
+KNOWN_PIECES = 300_000
 
 
 @cache
