@@ -123,12 +123,16 @@ class BytePairCodec:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-@cache
-def codec(ranks: bytes) -> BytePairCodec:
-    """The codec of a rank file's content: lines of a token in base64 and its
+def parse_ranks(ranks: bytes) -> dict[bytes, int]:
+    """Tokens and ranks of a rank file: lines of a token in base64 and its
     rank."""
     lines = (line.split() for line in ranks.splitlines() if line)
-    return BytePairCodec({base64.b64decode(token): int(rank) for token, rank in lines})
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+@cache
+def codec(ranks: bytes) -> BytePairCodec:
+    return BytePairCodec(parse_ranks(ranks))
 
 
 @cache
@@ -166,9 +170,8 @@ def decode_texts(encoded: DataFrame, ranks: bytes) -> DataFrame:
     ranks = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
-        own = codec(ranks.value)
-        size = max(own.tokens) + 1
-        table = np.array([own.tokens.get(i, b"") for i in range(size)], object)
+        tokens = {i: token for token, i in parse_ranks(ranks.value).items()}
+        table = np.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], object)
         for batch in batches:
             data = [b"".join(table[np.frombuffer(x, "<u4")]) for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays(

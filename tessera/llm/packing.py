@@ -10,15 +10,16 @@ in it by their number among the pieces of equal length.
 
 from __future__ import annotations
 
-import base64
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from tessera.llm.bpe import parse_ranks
 from tessera.llm.texts import blocks, broadcast_if_few
 from tessera.session import fresh_dir, ship_package
 
@@ -30,10 +31,8 @@ FITTED = 0.95
 
 @cache
 def _encoding(ranks: bytes):
-    import tiktoken
-    lines = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("pieces", pat_str=SPLIT, special_tokens={},
-                             mergeable_ranks={base64.b64decode(t): int(r) for t, r in lines})
+    return tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=parse_ranks(ranks),
+                             special_tokens={})
 
 
 def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = 2048, end: int = 0) -> DataFrame:
