@@ -50,6 +50,7 @@ def _scaled(t: str, name: str) -> str:
 _NUMBERS = ", ".join(
     f"CASE WHEN regexp_full_match(trim({c}, E' \\t\\r\\n'), "
     rf"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    f"AND isfinite(TRY_CAST(trim({c}, E' \\t\\r\\n') AS DOUBLE)) "
     f"THEN TRY_CAST(trim({c}, E' \\t\\r\\n') AS DOUBLE) END AS {c}" for c in SIZES)
 _AXES = ", ".join(
     [_scaled(c, f"{c}_linear") for c in SIZES]

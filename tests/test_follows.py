@@ -14,6 +14,8 @@ CASES = [
     (P.pagerank_scores, P.PAGERANK_SCORES_SQL, False),
     (P.pagerank_top_accounts, P.PAGERANK_TOP_ACCOUNTS_SQL, True),
     (P.pagerank_from_records, P.PAGERANK_SCORES_SQL, False),
+    (P.follower_distances, P.FOLLOWER_DISTANCES_SQL, False),
+    (P.follow_suggestions, P.FOLLOW_SUGGESTIONS_SQL, False),
     (P.follower_edges, P.FOLLOWER_EDGES_SQL, True),
     (P.friend_edges, P.FRIEND_EDGES_SQL, True),
     (P.follower_two_hop, P.FOLLOWER_TWO_HOP_SQL, False),

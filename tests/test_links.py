@@ -72,3 +72,15 @@ def test_token_count_splits_on_any_whitespace(spark, scratch):
 def test_radius_constant_degree(spark):
     e = spark.createDataFrame([("a", "b", 1)], "src string, dst string, weight int")
     assert {r.radius for r in G.scaled_degree(e).collect()} == {4.0}
+
+
+def test_node_report_from_edge_lines(spark, sf001, scratch):
+    lines = os.path.join(scratch, "edges")
+    links = spark.read.parquet(f"{sf001}/links.parquet")
+    links.selectExpr("concat_ws('\t', src, dst, weight) value").write.text(lines)
+    report = P.edge_lines_node_report(spark, lines, os.path.join(scratch, "report"))
+    assert_same(report, duck(sf001, P.EDGE_LINES_NODE_REPORT_SQL))
+    bad = os.path.join(scratch, "bad")
+    spark.createDataFrame([("a\tb\tx1",)], "value string").write.text(bad)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        P.edge_lines_node_report(spark, bad, os.path.join(scratch, "none"))

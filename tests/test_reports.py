@@ -6,6 +6,7 @@ from tessera.plans import colleges as C
 from tessera.plans import flow as FL
 from tessera.plans import glucose as G
 from tessera.plans import revenue as RV
+from tessera.plans import specimens as SP
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -21,6 +22,8 @@ CASES = [
     (RV.quarter_totals_job, RV.QUARTER_TOTALS_SQL),
     (RV.quarter_share_of_total_job, RV.QUARTER_SHARE_OF_TOTAL_SQL),
     (RV.product_quarter_shares_job, RV.PRODUCT_QUARTER_SHARES_SQL),
+    (RV.product_bar_lengths, RV.PRODUCT_BAR_LENGTHS_SQL),
+    (SP.measurement_scatter_scales, SP.MEASUREMENT_SCATTER_SCALES_SQL),
     (C.college_band_top, C.COLLEGE_BAND_TOP_SQL),
     (C.college_band_normalized, C.COLLEGE_BAND_NORMALIZED_SQL),
     (C.college_band_offsets, C.COLLEGE_BAND_OFFSETS_SQL),
