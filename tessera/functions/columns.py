@@ -17,11 +17,6 @@ def round_half_up(col: Column, digits: int = 2) -> Column:
     return F.floor(col * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den`` as a double, NULL when ``den`` is 0 or NULL."""
-    return F.try_divide(num.cast("double"), den.cast("double"))
-
-
 def min_max_scale(col: Column, lo: Column, hi: Column, out_lo: float = 0.0,
                   out_hi: float = 1.0) -> Column:
     """Map ``col`` from ``[lo, hi]`` to ``[out_lo, out_hi]``; a constant

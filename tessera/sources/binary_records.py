@@ -137,12 +137,13 @@ class _Writer(DataSourceArrowWriter):
     def write(self, iterator):
         from pyspark import TaskContext
         ctx = TaskContext.get()
-        pid, attempt = ctx.partitionId(), ctx.attemptNumber()
+        # Attempt numbers restart with the stage; the task attempt id never repeats.
+        pid, attempt = ctx.partitionId(), ctx.taskAttemptId()
         fs, root = _filesystem(self.uri)
         tmp_dir = posixpath.join(root, f"_temporary-{self.job}")
         fs.create_dir(tmp_dir, recursive=True)
-        temp = posixpath.join(tmp_dir, f"part-{pid:05d}-attempt-{attempt}.bin")
-        final = posixpath.join(root, f"part-{pid:05d}.bin")
+        temp = posixpath.join(tmp_dir, f"part-{pid:08d}-attempt-{attempt}.bin")
+        final = posixpath.join(root, f"part-{pid:08d}.bin")
         size = 0
         with fs.open_output_stream(temp) as out:
             for batch in iterator:
