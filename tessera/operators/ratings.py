@@ -11,7 +11,7 @@ id is taken from the catalogue side of the left join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import recode_category
@@ -99,13 +99,13 @@ def common_interests(ratings: DataFrame, movies: DataFrame,
     The name comes from the first member's catalogue row; the second
     member's catalogue rows multiply the pair as in a join of two views.
     """
-    qualifying = movie_stats(ratings).filter(
-        F.col("reviews") == reviews).select("movie_id")
-    rated = ratings.filter(F.col("user_id").isNotNull()).select(
-        "movie_id", "user_id").join(qualifying, "movie_id", "left_semi")
-    # Each qualifying movie has exactly ``reviews`` rated rows, so its user
-    # list is bounded and pairs come from array functions, not a self-join.
-    users = rated.groupBy("movie_id").agg(F.collect_list("user_id").alias("users"))
+    # One row beyond ``reviews`` tells a larger movie apart.  The rank limit
+    # applies before the shuffle too, so a hot movie sends that few rows per task.
+    first = Window.partitionBy("movie_id").orderBy("user_id")
+    users = (ratings.select("movie_id", "user_id").dropna()
+             .withColumn("_n", F.row_number().over(first)).filter(F.col("_n") <= reviews + 1)
+             .groupBy("movie_id").agg(F.collect_list("user_id").alias("users"))
+             .filter(F.size("users") == reviews))
     pairs = users.select("movie_id", F.explode(F.flatten(F.transform(
         "users", lambda a: F.transform(F.filter("users", lambda b: a < b),
                                        lambda b: F.struct(a.alias("user_a"),

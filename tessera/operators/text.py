@@ -7,10 +7,13 @@ match) and the postings export move data.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import ascii_lower, min_gap, tokens
+from tessera.session import work_root
 
 
 def _mentions(text, terms, every: bool):
@@ -122,3 +125,47 @@ def distinct_years(ngrams: DataFrame, min_count: int = 50) -> DataFrame:
         F.sort_array(F.collect_set("year")).alias("years"),
         F.count(F.lit(1)).alias("year_rows"),
     )
+
+
+def yearly_bigrams(docs: DataFrame) -> DataFrame:
+    """``(bigram, year, count, books)``: how often two tokens follow each
+    other in the documents of a year, and how many of these hold them.
+
+    Rows with equal ``id`` are copies and count once; rows without a year or
+    text are left out.  Counts per document need no further shuffle after
+    the copies are merged by id.
+    """
+    pairs = F.transform("t", lambda x, i: F.concat(x, F.lit(" "), F.get("t", i + 1)))
+    return (docs.filter("year is not null and overview is not null")
+            .select("id", "year", "overview").dropDuplicates(["id"])
+            .select("id", "year", tokens(F.col("overview")).alias("t"))
+            .select("id", "year", F.explode(pairs).alias("bigram")).filter("bigram is not null")
+            .groupBy("id", "year", "bigram").agg(F.count("*").alias("n"))
+            .groupBy("bigram", F.col("year").cast("string").alias("year"))
+            .agg(F.sum("n").alias("count"), F.count("*").alias("books")))
+
+
+def rank_matches(docs: DataFrame, terms=("death", "life"), k1: float = 1.2,
+                 b: float = 0.75) -> DataFrame:
+    """``(id, name, score)`` of the documents with any of ``terms``, best
+    first, then by id.
+
+    The score is Okapi BM25: a term counts more the rarer it is, with less
+    gain for each repetition and in longer documents.  Rows with equal ``id``
+    are copies and count once.  Texts are reduced to their counts before
+    anything is shuffled.
+    """
+    work_root(docs.sparkSession)
+    hits = [F.size(F.filter("t", lambda x: x == F.lit(term))).alias(f"f{i}")
+            for i, term in enumerate(terms)]
+    counts = (docs.select("id", "name", tokens(F.col("overview")).alias("t"))
+              .select("id", "name", F.size("t").alias("n"), *hits).filter("n > 0")
+              .dropDuplicates(["id"]).checkpoint())
+    names = [f"f{i}" for i in range(len(terms))]
+    total, mean, *holding = counts.agg(
+        F.count("*"), F.avg("n"), *[F.count_if(F.col(f) > 0) for f in names]).first()
+    length = F.lit(1 - b) + b * F.col("n") / F.lit(mean or 1.0)
+    parts = [F.lit(math.log(1 + (total - d + 0.5) / (d + 0.5))) * F.col(f) * (k1 + 1)
+             / (F.col(f) + k1 * length) for f, d in zip(names, holding)]
+    return (counts.withColumn("score", sum(parts[1:], parts[0])).filter("score > 0")
+            .select("id", "name", "score").orderBy(F.desc("score"), "id"))

@@ -9,12 +9,14 @@ suite compares the two.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as R
+from tessera.operators import recommend as C
 from tessera.plans import search
 from tessera.session import fresh_dir, read_table
 from tessera.sources.delimited import read_csv_back, scan_delimited, sink_csv
@@ -59,6 +61,21 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_distinct_raters(read_table(spark, data_dir, "ratings"))
 
 
+def recommendation_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of predicted ratings on held-out ones, beside that of the mean."""
+    return C.taste_error(read_table(spark, data_dir, "ratings"))
+
+
+def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten movies for every user that the user has not rated, best first.
+    The error on held-out ratings is logged before the final model learns
+    from all of them."""
+    report = recommendation_error(spark, data_dir).first()
+    logging.getLogger(__name__).warning(
+        "held-out ratings: %d, error %s, error of the mean %s", *report)
+    return C.recommend(read_table(spark, data_dir, "ratings"))
+
+
 def genre_recode(spark: SparkSession, data_dir: str) -> DataFrame:
     """First listed genre of each catalogue row and its display group."""
     return R.first_genre_group(read_table(spark, data_dir, "movies"))

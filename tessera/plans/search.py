@@ -142,3 +142,41 @@ def top_bigrams_from_files(spark: SparkSession, pattern: str, out_dir: str) -> D
     write the top ten as tab-separated text; returns the written rows."""
     D.sink_tsv(T.top_bigrams(read_bigram_files(spark, pattern)), out_dir)
     return D.scan_glob(spark, out_dir, "bigram string, avg_appear double", "\t")
+
+
+def overview_search_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summaries that mention death or life, best match first."""
+    return T.rank_matches(read_table(spark, data_dir, "overviews"))
+
+
+def overview_bigram_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the bigrams of all summaries by year, save them as the
+    tab-separated text that the bigram jobs read, and return what it holds."""
+    path = fresh_dir(spark, "yearly-bigrams")
+    D.sink_tsv(T.yearly_bigrams(read_table(spark, data_dir, "overviews")), path)
+    return D.scan_glob(spark, path, "bigram string, year string, count long, books long", "\t")
+
+
+OVERVIEW_SEARCH_RANKING_SQL = f"""
+WITH docs AS (SELECT DISTINCT ON (id) id, name, {_TOKENS} AS toks FROM overviews),
+counts AS (SELECT id, name, len(toks) AS n,
+                  len(list_filter(toks, lambda t: t = 'death')) AS f1,
+                  len(list_filter(toks, lambda t: t = 'life')) AS f2
+           FROM docs WHERE len(toks) > 0),
+totals AS (SELECT count(*) AS total, avg(n) AS mean, count(*) FILTER (f1 > 0) AS d1,
+                  count(*) FILTER (f2 > 0) AS d2 FROM counts)
+SELECT id, name,
+       ln(1 + (total - d1 + 0.5) / (d1 + 0.5)) * f1 * 2.2 / (f1 + 1.2 * (0.25 + 0.75 * n / mean))
+     + ln(1 + (total - d2 + 0.5) / (d2 + 0.5)) * f2 * 2.2 / (f2 + 1.2 * (0.25 + 0.75 * n / mean)) AS score
+FROM counts, totals WHERE f1 + f2 > 0
+ORDER BY score DESC, id
+"""
+
+OVERVIEW_BIGRAM_TABLE_SQL = f"""
+WITH docs AS (SELECT DISTINCT ON (id) id, year, {_TOKENS} AS toks FROM overviews
+              WHERE year IS NOT NULL AND overview IS NOT NULL),
+pairs AS (SELECT id, year, toks[i] || ' ' || toks[i + 1] AS bigram
+          FROM docs, LATERAL (SELECT unnest(generate_series(1, len(toks) - 1)) AS i) t)
+SELECT bigram, CAST(year AS VARCHAR) AS year, count(*) AS count, count(DISTINCT id) AS books
+FROM pairs GROUP BY bigram, year
+"""

@@ -11,6 +11,8 @@ CASES = [
     (P.near_match_movie_ratings, P.NEAR_MATCH_MOVIE_RATINGS_SQL, False),
     (P.top_bigrams_by_appearance, P.TOP_BIGRAMS_BY_APPEARANCE_SQL, True),
     (P.bigram_distinct_years, P.BIGRAM_DISTINCT_YEARS_SQL, False),
+    (P.overview_bigram_table, P.OVERVIEW_BIGRAM_TABLE_SQL, False),
+    (P.overview_search_ranking, P.OVERVIEW_SEARCH_RANKING_SQL, True),
 ]
 
 
@@ -81,3 +83,16 @@ def test_near_match_tokenises_each_text_once(spark):
     docs = spark.createDataFrame([(1, "life about")], "id long, overview string")
     plan = T.match_near(docs)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_bigrams_count_copies_once_and_overlaps_each_time(spark):
+    docs = spark.createDataFrame(
+        [(1, 1999, "A a, a"), (1, 1999, "A a, a"), (2, 1999, "a A b"), (3, None, "a a"),
+         (4, 1999, None), (5, 2000, "alone"), (6, 2000, "")], "id long, year long, overview string")
+    got = {(r.bigram, r.year): (r["count"], r.books) for r in T.yearly_bigrams(docs).collect()}
+    assert got == {("a a", "1999"): (3, 2), ("a b", "1999"): (1, 1)}
+
+
+def test_ranking_of_nothing(spark):
+    docs = spark.createDataFrame([(1, "x", None), (2, "y", "lifelike")], "id long, name string, overview string")
+    assert T.rank_matches(docs).count() == 0 and T.rank_matches(docs.limit(0)).count() == 0
