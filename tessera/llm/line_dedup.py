@@ -33,9 +33,10 @@ def boilerplate_lines(pages: DataFrame, ratio: float = 0.01, least_pages: int =
 
 
 def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str = "text",
-                     ratio: float = 0.01, least_pages: int = 3) -> DataFrame:
-    """``docs`` with boilerplate lines taken out of ``text_col``, plus
-    ``dropped_lines``.
+                     ratio: float = 0.01, least_pages: int = 3,
+                     count_col: str | None = "dropped_lines") -> DataFrame:
+    """``docs`` with boilerplate lines taken out of ``text_col``, and how many
+    in ``count_col`` (left out if None; a column of that name is replaced).
 
     A line goes where more than ``ratio`` of the site's pages hold it.  A
     page that would lose over half of its characters is no content in a
@@ -48,21 +49,22 @@ def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str =
     most ``BROADCAST_LINES``, else joined by site, where adaptive execution
     splits a large site.
     """
-    site = F.coalesce(F.col(site_col).cast("string"), F.lit(""))
-    marked = boilerplate_lines(docs.select(site.alias("site"), F.col(text_col).alias("text")),
+    site = F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site")
+    marked = boilerplate_lines(docs.select(site, F.col(text_col).alias("text")),
                                ratio, least_pages).checkpoint()
     size = marked.agg(F.sum(F.size("lines"))).first()[0] or 0
-    marked = marked.select(F.col("site").alias("_site"), F.col("lines").alias("_marked"))
     if size <= BROADCAST_LINES:
         marked = F.broadcast(marked)
-    lines = F.split(text_col, "\n")
-    common = lambda x: F.array_contains("_marked", _line_hash(x)) & (F.trim(x) != "")
-    kept = F.filter(lines, lambda x: ~common(x))
-    joined = docs.join(marked, site == F.col("_site"), "left").withColumn(
-        "_kept", F.when(F.col("_marked").isNotNull(), kept))
-    short = F.array_join("_kept", "\n")
-    cut = F.col("_kept").isNotNull() & (2 * F.length(short) >= F.length(text_col))
-    out = {text_col: F.when(cut, short).otherwise(F.col(text_col))}
-    return joined.select(
-        *[out.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns],
-        F.when(cut, F.size(lines) - F.size("_kept")).otherwise(0).alias("dropped_lines"))
+    # The row travels as one struct, so its names cannot clash with those used here.
+    text = F.col("row")[text_col]
+    lines = F.split(text, "\n")
+    common = lambda x: F.array_contains("lines", _line_hash(x)) & (F.trim(x) != "")
+    joined = docs.select(site, F.struct("*").alias("row")).join(marked, "site", "left").withColumn(
+        "kept", F.when(F.col("lines").isNotNull(), F.filter(lines, lambda x: ~common(x))))
+    short = F.array_join("kept", "\n")
+    cut = F.col("kept").isNotNull() & (2 * F.length(short) >= F.length(text))
+    out = {c: F.col("row")[c].alias(c) for c in docs.columns}
+    out[text_col] = F.when(cut, short).otherwise(text).alias(text_col)
+    if count_col:
+        out[count_col] = F.when(cut, F.size(lines) - F.size("kept")).otherwise(0).alias(count_col)
+    return joined.select(*out.values())
