@@ -56,6 +56,21 @@ def test_near_duplicates_of_odd_texts(odd):
     assert [got[i].n_shingles for i in range(6)] == [0, 0, 0, 1, 7, 7]
 
 
+def test_copies_join_through_a_source_with_a_high_id(spark):
+    """Each copy is alike to the source only, not to the other copies."""
+    source = [f"w{k}" for k in range(400)]
+    rows = [(10_000, " ".join(source))]
+    for i in range(300):
+        copy = list(source)
+        for k in range(8):
+            copy[(i * 37 + k * 50 + i * k) % 400] = f"x{i}y{k}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_dedup.near_duplicates(docs).collect()
+    assert len(got) == 301 and {r.component_id for r in got} == {0}
+    assert [r.doc_id for r in got if r.kept] == [0]
+
+
 def test_components_match_search(spark):
     rng = random.Random(3)
     edges = [(rng.randrange(60), rng.randrange(60)) for _ in range(45)] + [(k, k + 1) for k in range(100, 130)]
