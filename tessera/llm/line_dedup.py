@@ -7,38 +7,45 @@ from pyspark.sql import functions as F
 
 #: Up to so many marked lines in all are sent to every executor (8 bytes each).
 BROADCAST_LINES = 1_000_000
+#: Lines of so many characters are rarely alike by chance.
+LONG_LINE = 200
 
 
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(pages: DataFrame, ratio: float = 0.01, least_pages: int = 3) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, ratio: float = 0.01, least_pages: int = 3,
+                      long_ratio: float = 0.001) -> DataFrame:
     """``(site, lines)`` of ``pages(site, text)``: per site, hashes of the
-    lines that more than ``ratio`` of its pages hold, and at least
-    ``least_pages`` of them.
+    lines that more than ``ratio`` of its pages hold (``long_ratio`` for lines
+    of at least ``LONG_LINE`` characters), and at least ``least_pages`` of them.
 
     A page counts once per line however often it repeats it.  Blank lines
     are never marked.  A site has at most ``lines per page / ratio`` marked
-    lines.
+    lines, counted for each kind of line.
     """
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
-    counts = (pages.select("site", F.explode(F.array_distinct(F.transform(lines, _line_hash)))
-                           .alias("line"))
-              .groupBy("site", "line").agg(F.count("*").alias("n"))
+    marks = F.transform(lines, lambda x: F.struct(
+        _line_hash(x).alias("line"), (F.length(F.trim(x)) >= LONG_LINE).alias("long")))
+    counts = (pages.select("site", F.explode(F.array_distinct(marks)).alias("mark"))
+              .groupBy("site", "mark.line", "mark.long").agg(F.count("*").alias("n"))
               .filter(F.col("n") >= least_pages))
-    return (counts.join(totals, "site").filter(F.col("n") > ratio * F.col("pages"))
+    least = F.when(F.col("long"), long_ratio).otherwise(ratio)
+    return (counts.join(totals, "site").filter(F.col("n") > least * F.col("pages"))
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
 
 
 def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str = "text",
                      ratio: float = 0.01, least_pages: int = 3,
-                     count_col: str | None = "dropped_lines") -> DataFrame:
+                     count_col: str | None = "dropped_lines",
+                     long_ratio: float = 0.001) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text_col``, and how many
     in ``count_col`` (left out if None; a column of that name is replaced).
 
-    A line goes where more than ``ratio`` of the site's pages hold it.  A
+    A line goes where more than ``ratio`` of the site's pages hold it, a long
+    one already from ``long_ratio``.  A
     page that would lose over half of its characters is no content in a
     common frame but a copy of other pages; it stays whole, for document
     deduplication to judge.
@@ -51,7 +58,7 @@ def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str =
     """
     site = F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site")
     marked = boilerplate_lines(docs.select(site, F.col(text_col).alias("text")),
-                               ratio, least_pages).checkpoint()
+                               ratio, least_pages, long_ratio).checkpoint()
     size = marked.agg(F.sum(F.size("lines"))).first()[0] or 0
     if size <= BROADCAST_LINES:
         marked = F.broadcast(marked)

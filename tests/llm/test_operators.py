@@ -183,6 +183,16 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert got[11].text is None
 
 
+def test_long_lines_go_at_a_lower_ratio(spark):
+    work_root(spark)
+    notice = "This notice was made up and says the same on every page. " * 5
+    pages = [(i, "a", f"story {i} " * 60 + (f"\n{notice}\nBy hand" if i < 3 else "")) for i in range(400)]
+    got = {r.doc_id: r for r in line_dedup.drop_boilerplate(
+        spark.createDataFrame(pages, "doc_id long, source string, text string")).collect()}
+    assert [got[i].dropped_lines for i in range(4)] == [1, 1, 1, 0]
+    assert all(got[i].text == f"story {i} " * 60 + "\nBy hand" for i in range(3))
+
+
 def test_models_learn_held_out_texts(spark):
     work_root(spark)
     rng = random.Random(2)
