@@ -21,15 +21,18 @@ def boilerplate_lines(pages: DataFrame, ratio: float = 0.01, least_pages: int =
     lines that more than ``ratio`` of its pages hold (``long_ratio`` for lines
     of at least ``LONG_LINE`` characters), and at least ``least_pages`` of them.
 
-    A page counts once per line however often it repeats it.  Blank lines
+    A page counts once per line however often it repeats it, and pages with
+    the same text count as one, so copies alone mark nothing.  Blank lines
     are never marked.  A site has at most ``lines per page / ratio`` marked
     lines, counted for each kind of line.
     """
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
     marks = F.transform(lines, lambda x: F.struct(
         _line_hash(x).alias("line"), (F.length(F.trim(x)) >= LONG_LINE).alias("long")))
-    counts = (pages.select("site", F.explode(F.array_distinct(marks)).alias("mark"))
+    pages = (pages.select("site", F.xxhash64("text").alias("page"), F.array_distinct(marks).alias("marks"))
+             .dropDuplicates(["site", "page"]))
+    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
+    counts = (pages.select("site", F.explode("marks").alias("mark"))
               .groupBy("site", "mark.line", "mark.long").agg(F.count("*").alias("n"))
               .filter(F.col("n") >= least_pages))
     least = F.when(F.col("long"), long_ratio).otherwise(ratio)
@@ -45,16 +48,14 @@ def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str =
     in ``count_col`` (left out if None; a column of that name is replaced).
 
     A line goes where more than ``ratio`` of the site's pages hold it, a long
-    one already from ``long_ratio``.  A
-    page that would lose over half of its characters is no content in a
-    common frame but a copy of other pages; it stays whole, for document
-    deduplication to judge.
+    one already from ``long_ratio``.  A page without any line of its own is
+    no content in a common frame but made of other pages' lines; it stays
+    whole, for document deduplication to judge.
 
     A null text stays null and counts as a page without lines; rows without
-    a site form one site; repeated rows count each.  Other columns are kept,
-    whatever their names.  The marked lines are broadcast if there are at
-    most ``BROADCAST_LINES``, else joined by site, where adaptive execution
-    splits a large site.
+    a site form one site.  Other columns are kept, whatever their names.  The
+    marked lines are broadcast if there are at most ``BROADCAST_LINES``, else
+    joined by site, where adaptive execution splits a large site.
     """
     site = F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site")
     marked = boilerplate_lines(docs.select(site, F.col(text_col).alias("text")),
@@ -69,7 +70,7 @@ def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str =
     joined = docs.select(site, F.struct("*").alias("row")).join(marked, "site", "left").withColumn(
         "kept", F.when(F.col("lines").isNotNull(), F.filter(lines, lambda x: ~common(x))))
     short = F.array_join("kept", "\n")
-    cut = F.col("kept").isNotNull() & (2 * F.length(short) >= F.length(text))
+    cut = F.exists("kept", lambda x: F.trim(x) != "")
     out = {c: F.col("row")[c].alias(c) for c in docs.columns}
     out[text_col] = F.when(cut, short).otherwise(text).alias(text_col)
     if count_col:

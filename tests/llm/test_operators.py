@@ -193,6 +193,17 @@ def test_long_lines_go_at_a_lower_ratio(spark):
     assert all(got[i].text == f"story {i} " * 60 + "\nBy hand" for i in range(3))
 
 
+def test_short_pages_lose_a_long_menu_and_copies_count_once(spark):
+    work_root(spark)
+    menu = "Home, news, maps, help and all the other parts of this made-up site"
+    pages = [(i, "a", f"{menu}\nitem {i}") for i in range(6)]
+    pages += [(i, "a", "a story\nthat was copied") for i in range(6, 12)] + [(12, "a", "a story\nof its own")]
+    got = {r.doc_id: r for r in line_dedup.drop_boilerplate(
+        spark.createDataFrame(pages, "doc_id long, source string, text string")).collect()}
+    assert all(got[i].text == f"item {i}" and got[i].dropped_lines == 1 for i in range(6))
+    assert all(got[i].text == pages[i][2] for i in range(6, 13))
+
+
 def test_models_learn_held_out_texts(spark):
     work_root(spark)
     rng = random.Random(2)
