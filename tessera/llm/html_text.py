@@ -25,7 +25,9 @@ _MARKUP = re.compile(
       | <(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
       | <[!?/][^>]*+>""", re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_HIDDEN = re.compile(r"""display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.I)
+_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _SPACES = re.compile(r"\s+")
 
 #: Elements that do not end a block of text.
@@ -48,31 +50,53 @@ FRAME_WORDS = frozenset(
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 _WORD = re.compile(r"[a-z]+")
 
-FRAME_COST, ARTICLE_GAIN, BESIDE, TOGETHER = 8.0, 2.5, 0.6, 0.4
+#: Costs of text in an element of the frame by its tag or hidden, and by its
+#: name alone, which long text of an article with few links outweighs.
+FRAME_COST, NAMED_COST = 8.0, 4.6
+ARTICLE_GAIN, BESIDE, TOGETHER = 2.5, 0.6, 0.4
 
 
 class _Element:
-    __slots__ = ("tag", "framed", "article", "node")
+    __slots__ = ("tag", "cost", "article", "node")
 
-    def __init__(self, tag, framed, article, node):
-        self.tag, self.framed, self.article, self.node = tag, framed, article, node
+    def __init__(self, tag, cost, article, node):
+        self.tag, self.cost, self.article, self.node = tag, cost, article, node
 
 
-def _place(tag: str, attributes: str, within: _Element) -> tuple[bool, bool]:
-    """Whether an element is part of the page's frame, and of an article."""
-    framed = within.framed or tag in FRAME and not (tag == "header" and within.article)
+def _named(names: str) -> tuple[bool, bool]:
+    """Whether one of the names is that of a frame, and of an article.
+
+    A name counts as a whole: ``cookie-notice`` and ``comment-content`` are
+    frames, ``has-sidebar`` is neither."""
+    frame = article = False
+    for name in names.lower().split():
+        words = _WORD.findall(name)
+        if FRAME_WORDS.isdisjoint(words):
+            article = article or not CONTENT_WORDS.isdisjoint(words)
+        elif words[0] in FRAME_WORDS:
+            frame = frame or all(w in FRAME_WORDS or w in CONTENT_WORDS for w in words)
+    return frame, article
+
+
+def _place(tag: str, attributes: str, within: _Element) -> tuple[float, bool]:
+    """The cost of text in an element for being part of the page's frame, and
+    whether it is part of an article."""
+    cost = within.cost
+    if tag in FRAME and not (tag == "header" and within.article):
+        cost = FRAME_COST
     article = within.article or tag in ("article", "main")
-    if framed or not attributes or tag in ("html", "body"):
-        return framed, article
-    names = _WORD.findall(" ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower())
-    return (not FRAME_WORDS.isdisjoint(names) or bool(_HIDDEN.search(attributes)),
-            article or not CONTENT_WORDS.isdisjoint(names))
+    if cost == FRAME_COST or not attributes or tag in ("html", "body"):
+        return cost, article
+    if _HIDDEN.search(attributes) or _HIDDEN_ATTRIBUTE.search(_QUOTED.sub('""', attributes)):
+        return FRAME_COST, article
+    frame, content = _named(" ".join(a or b or c for a, b, c in _NAMES.findall(attributes)))
+    return max(cost, NAMED_COST * frame), article or content
 
 
 def text_blocks(html: str) -> tuple[list[str], list[float], list[int]]:
     """The blocks of a page in order: text, score (above 0: likely content)
     and number of the container element."""
-    top = _Element("", False, False, 0)
+    top = _Element("", 0.0, False, 0)
     stack, texts, scores, owners = [top], [], [], []
     words: list[str] = []
     linked = in_link = containers = 0
@@ -84,7 +108,7 @@ def text_blocks(html: str) -> tuple[list[str], list[float], list[int]]:
             own = stack[-1]
             share = min(1.0, linked / len(text))
             score = (min(len(text), 300) / 100 - 0.8 - 4 * share + 0.5 * (text[-1] in ".!?:;\"»”")
-                     + ARTICLE_GAIN * own.article - FRAME_COST * own.framed)
+                     + ARTICLE_GAIN * own.article - own.cost)
             texts.append(text)
             scores.append(score)
             owners.append(own.node)
@@ -118,13 +142,13 @@ def text_blocks(html: str) -> tuple[list[str], list[float], list[int]]:
             if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack[-1].tag == tag:
                 stack.pop()  # these end where the next one starts
             own = stack[-1]
-            framed, article = _place(tag, found[4], own)
+            cost, article = _place(tag, found[4], own)
             if tag != "p" and not re.fullmatch("h[1-6]", tag):
                 containers += 1
                 node = containers
             else:
                 node = own.node
-            stack.append(_Element(tag, framed, article, node))
+            stack.append(_Element(tag, cost, article, node))
             if len(stack) > 500:  # unclosed elements by the thousand nest no further
                 del stack[1]
     words.append(html[at:])

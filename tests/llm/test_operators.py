@@ -160,6 +160,16 @@ def test_main_text_leaves_the_frame_out():
     assert html_text.main_text("") == "" and html_text.main_text("<p <<< '") is not None
 
 
+def test_wrappers_with_frame_words_keep_their_article():
+    body = "This sentence belongs to a long story and has no links at all. " * 6
+    for wrapper in ('class="content has-sidebar"', 'class="overflow-hidden"', 'class="content sidebar"',
+                    'data-state="not hidden"'):
+        assert html_text.main_text(f"<div {wrapper}><p>{body}</p><p>{body}</p></div>") == "\n\n".join([body.strip()] * 2)
+    for wrapper in ("hidden", 'class="x" hidden=""', 'style="display: none"', 'class="sidebar"',
+                    'class="comment-content"'):
+        assert html_text.main_text(f"<div {wrapper}><p>{body}</p></div>") == ""
+
+
 def test_conversations_read_back(spark):
     nasty = ["<|im_end|>", "<\\|im_sep|>", "<\\\\|", "<", "|x", "", None, "a\nb"]
     rows = [(1, i, "assistant" if i % 3 else "us\ner", t) for i, t in enumerate(nasty)]
