@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 BROADCAST_LINES = 1_000_000
 #: Lines of so many characters are rarely alike by chance.
 LONG_LINE = 200
+#: Masks that put hashes into different orders.
+ORDERS = tuple(k * 0x0E1D2C3B4A596877 for k in range(8))
 
 
 def _line_hash(line: Column) -> Column:
@@ -17,13 +19,14 @@ def _line_hash(line: Column) -> Column:
 
 def boilerplate_lines(pages: DataFrame, ratio: float = 0.01, least_pages: int = 3,
                       long_ratio: float = 0.001) -> DataFrame:
-    """``(site, lines)`` of ``pages(site, text)``: per site, hashes of the
+    """``(site, lines, frame)`` of ``pages(site, text)``: per site, hashes of the
     lines that more than ``ratio`` of its pages hold (``long_ratio`` for lines
     of at least ``LONG_LINE`` characters), and at least ``least_pages`` of them.
 
     A page counts once per line however often it repeats it, and pages with
     the same text count as one, so copies alone mark nothing.  Blank lines
-    are never marked.  A site has at most ``lines per page / ratio`` marked
+    are never marked.  ``frame`` holds the short ones among them that over
+    half of the pages hold.  A site has at most ``lines per page / ratio`` marked
     lines, counted for each kind of line.
     """
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
@@ -37,9 +40,60 @@ def boilerplate_lines(pages: DataFrame, ratio: float = 0.01, least_pages: int =
               .filter(F.col("n") >= least_pages))
     least = F.when(F.col("long"), long_ratio).otherwise(ratio)
     return (counts.join(totals, "site").filter(F.col("n") > least * F.col("pages"))
+            .groupBy("site").agg(
+                F.collect_list("line").alias("lines"),
+                F.collect_list(F.when(~F.col("long") & (2 * F.col("n") > F.col("pages")), F.col("line"))).alias("frame")))
+
+
+def _rest_keys(marks: Column, lines: Column) -> Column:
+    """``(line, keys)`` for each of a page's ``lines`` that is marked.  The
+    keys are least hashes of the word pairs in the page's other lines, one per
+    entry of ``ORDERS``, so pages that differ in few words share most keys."""
+    words = lambda x: F.split(F.trim(x), r"\s+")
+    pairs = lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1)))
+    least = lambda h: F.array(*[F.array_min(F.transform(h, lambda x: x.bitwiseXOR(F.lit(c)))) for c in ORDERS])
+    sketches = F.transform(lines, lambda x: F.struct(_line_hash(x).alias("line"), least(pairs(words(x))).alias("keys")))
+
+    def keys(sketched):
+        ranked = [F.array_sort(F.array_distinct(F.transform(sketched, lambda s: s["keys"][k])))
+                  for k in range(len(ORDERS))]
+        other = lambda s, k: F.coalesce(F.get(ranked[k], F.when(s["keys"][k] == ranked[k][0], 1).otherwise(0)), F.lit(0))
+        return F.transform(F.filter(sketched, lambda s: F.array_contains(marks, s["line"])), lambda s: F.struct(
+            s["line"].alias("line"), F.array(*[other(s, k) for k in range(len(ORDERS))]).alias("keys")))
+
+    # Wrapped in an array so that the sketches are computed once.
+    return F.flatten(F.transform(F.array(sketches), keys))
+
+
+def frame_lines(pages: DataFrame, marked: DataFrame, least_other: float = 0.4) -> DataFrame:
+    """``(site, lines)`` with the lines of ``marked(site, lines, frame)`` that
+    are in ``frame``, or whose pages are otherwise different.
+
+    Edited copies of an article repeat its lines too, and their other lines
+    are nearly the same.  Such lines are content and are left out here: of
+    the pages that hold a line, at least the share ``least_other`` must differ
+    from one another in the rest of their text.
+    """
+    lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
+    open_lines = F.array_except("lines", "frame").alias("lines")
+    rest = (pages.join(marked.select("site", open_lines).filter(F.size("lines") > 0), "site")
+            .filter(F.exists(lines, lambda x: F.array_contains("lines", _line_hash(x))))
+            .select("site", F.xxhash64("text").alias("page"), F.explode(_rest_keys(F.col("lines"), lines)).alias("rest")))
+    counts = rest.groupBy("site", "rest.line").agg(
+        F.approx_count_distinct("page").alias("pages"),
+        *[F.approx_count_distinct(F.col("rest.keys")[k]).alias(f"k{k}") for k in range(len(ORDERS))])
+    other = sum(F.col(f"k{k}") - 1 for k in range(len(ORDERS))) / len(ORDERS)
+    return (counts.filter(other >= least_other * (F.col("pages") - 1)).select("site", "line")
+            .unionByName(marked.select("site", F.explode("frame").alias("line")))
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
 
 
+def _broadcast_if_few(marked: DataFrame) -> DataFrame:
+    marked = marked.checkpoint()
+    size = marked.agg(F.sum(F.size("lines"))).first()[0] or 0
+    return F.broadcast(marked) if size <= BROADCAST_LINES else marked
+
+
 def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str = "text",
                      ratio: float = 0.01, least_pages: int = 3,
                      count_col: str | None = "dropped_lines",
@@ -48,8 +102,9 @@ def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str =
     in ``count_col`` (left out if None; a column of that name is replaced).
 
     A line goes where more than ``ratio`` of the site's pages hold it, a long
-    one already from ``long_ratio``.  A page without any line of its own is
-    no content in a common frame but made of other pages' lines; it stays
+    one already from ``long_ratio``, unless those pages are edited copies of
+    one another (see :func:`frame_lines`).  A page without any line of its own
+    is no content in a common frame but made of other pages' lines; it stays
     whole, for document deduplication to judge.
 
     A null text stays null and counts as a page without lines; rows without
@@ -58,11 +113,9 @@ def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str =
     joined by site, where adaptive execution splits a large site.
     """
     site = F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site")
-    marked = boilerplate_lines(docs.select(site, F.col(text_col).alias("text")),
-                               ratio, least_pages, long_ratio).checkpoint()
-    size = marked.agg(F.sum(F.size("lines"))).first()[0] or 0
-    if size <= BROADCAST_LINES:
-        marked = F.broadcast(marked)
+    pages = docs.select(site, F.col(text_col).alias("text"))
+    often = _broadcast_if_few(boilerplate_lines(pages, ratio, least_pages, long_ratio))
+    marked = _broadcast_if_few(frame_lines(pages, often))
     # The row travels as one struct, so its names cannot clash with those used here.
     text = F.col("row")[text_col]
     lines = F.split(text, "\n")

@@ -203,6 +203,21 @@ def test_long_lines_go_at_a_lower_ratio(spark):
     assert all(got[i].text == f"story {i} " * 60 + "\nBy hand" for i in range(3))
 
 
+def test_edited_copies_keep_their_article(spark):
+    """Four versions of one article among ordinary pages, or most of a small site."""
+    work_root(spark)
+    rng = random.Random(4)
+    prose = lambda n: " ".join("".join(rng.choices("aeioutrsnl", k=rng.randint(2, 8))) for _ in range(n))
+    article = [prose(60), prose(50), prose(12)]
+    for others in (400, 4):
+        pages = [(i, "a", f"Menu of the site\n{prose(40)}") for i in range(others)]
+        pages += [(1000 + i, "a", "\n".join(["Menu of the site", *article, prose(15)])) for i in range(4)]
+        got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(
+            spark.createDataFrame(pages, "doc_id long, source string, text string")).collect()}
+        assert all(t.startswith("\n".join(article)) for i, t in got.items() if i >= 1000)
+        assert not any("Menu" in t for t in got.values())
+
+
 def test_short_pages_lose_a_long_menu_and_copies_count_once(spark):
     work_root(spark)
     menu = "Home, news, maps, help and all the other parts of this made-up site"
