@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 BROADCAST_LINES = 1_000_000
 #: Lines of so many characters are rarely alike by chance.
 LONG_LINE = 200
-#: Masks that put hashes into different orders.
-ORDERS = tuple(k * 0x0E1D2C3B4A596877 for k in range(8))
+#: Masks that put hashes into different orders, each read from both ends.
+ORDERS = (0x0, 0x35A1C96E0F7B24D8, 0x5C3F18B7A2E46D90, 0x6E92D40B57C8F13A)
+KEYS = range(2 * len(ORDERS))
 
 
 def _line_hash(line: Column) -> Column:
@@ -45,24 +46,32 @@ def boilerplate_lines(pages: DataFrame, ratio: float = 0.01, least_pages: int =
                 F.collect_list(F.when(~F.col("long") & (2 * F.col("n") > F.col("pages")), F.col("line"))).alias("frame")))
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used
+    inside further lambdas."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _rest_keys(marks: Column, lines: Column) -> Column:
     """``(line, keys)`` for each of a page's ``lines`` that is marked.  The
-    keys are least hashes of the word pairs in the page's other lines, one per
-    entry of ``ORDERS``, so pages that differ in few words share most keys."""
-    words = lambda x: F.split(F.trim(x), r"\s+")
+    keys are the extreme hashes of the word pairs in the page's other lines in
+    each of ``ORDERS``, so pages that differ in few words share most keys."""
     pairs = lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1)))
-    least = lambda h: F.array(*[F.array_min(F.transform(h, lambda x: x.bitwiseXOR(F.lit(c)))) for c in ORDERS])
-    sketches = F.transform(lines, lambda x: F.struct(_line_hash(x).alias("line"), least(pairs(words(x))).alias("keys")))
+    ends = lambda h: F.array(F.array_min(h), F.bitwise_not(F.array_max(h)))
+    least = lambda h: F.concat(*[_once(F.transform(h, lambda x: x.bitwiseXOR(F.lit(c))) if c else h, ends)
+                                 for c in ORDERS])
+    keys = lambda x: _once(_once(F.split(F.trim(x), r"\s+"), pairs), least)
+    sketches = F.transform(lines, lambda x: F.struct(_line_hash(x).alias("line"), keys(x).alias("keys")))
+    lowest = lambda rows: F.struct(rows.alias("rows"), F.array(*[F.slice(F.array_sort(F.array_distinct(
+        F.transform(rows, lambda r: r["keys"][k]))), 1, 2) for k in KEYS]).alias("low"))
 
-    def keys(sketched):
-        ranked = [F.array_sort(F.array_distinct(F.transform(sketched, lambda s: s["keys"][k])))
-                  for k in range(len(ORDERS))]
-        other = lambda s, k: F.coalesce(F.get(ranked[k], F.when(s["keys"][k] == ranked[k][0], 1).otherwise(0)), F.lit(0))
-        return F.transform(F.filter(sketched, lambda s: F.array_contains(marks, s["line"])), lambda s: F.struct(
-            s["line"].alias("line"), F.array(*[other(s, k) for k in range(len(ORDERS))]).alias("keys")))
+    def others(page):
+        key = lambda r, k: F.coalesce(F.get(
+            page["low"][k], F.when(r["keys"][k] == page["low"][k][0], 1).otherwise(0)), F.lit(0))
+        return F.transform(F.filter(page["rows"], lambda r: F.array_contains(marks, r["line"])), lambda r: F.struct(
+            r["line"].alias("line"), F.array(*[key(r, k) for k in KEYS]).alias("keys")))
 
-    # Wrapped in an array so that the sketches are computed once.
-    return F.flatten(F.transform(F.array(sketches), keys))
+    return _once(_once(sketches, lowest), others)
 
 
 def frame_lines(pages: DataFrame, marked: DataFrame, least_other: float = 0.4) -> DataFrame:
@@ -81,8 +90,8 @@ def frame_lines(pages: DataFrame, marked: DataFrame, least_other: float = 0.4) -
             .select("site", F.xxhash64("text").alias("page"), F.explode(_rest_keys(F.col("lines"), lines)).alias("rest")))
     counts = rest.groupBy("site", "rest.line").agg(
         F.approx_count_distinct("page").alias("pages"),
-        *[F.approx_count_distinct(F.col("rest.keys")[k]).alias(f"k{k}") for k in range(len(ORDERS))])
-    other = sum(F.col(f"k{k}") - 1 for k in range(len(ORDERS))) / len(ORDERS)
+        *[F.approx_count_distinct(F.col("rest.keys")[k]).alias(f"k{k}") for k in KEYS])
+    other = sum(F.col(f"k{k}") - 1 for k in KEYS) / len(KEYS)
     return (counts.filter(other >= least_other * (F.col("pages") - 1)).select("site", "line")
             .unionByName(marked.select("site", F.explode("frame").alias("line")))
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
