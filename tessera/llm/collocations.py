@@ -5,15 +5,16 @@ phrase, padded where its piece of text ends.  Only these windows are counted.
 The count of a shorter phrase is the sum over the windows that begin with it,
 which one ROLLUP over the window's columns gives for all lengths.
 
-A phrase that occurs often enough consists of words and pairs that do, so two
-counts by hash go first, of words and then of pairs of frequent words.  A window
-ends before the first pair that is too rare.
+A phrase that occurs often enough consists of shorter ones that do.  So counts
+by hash go first: of words, of pairs of frequent words, of runs of three made of
+frequent pairs.  A window ends where the run from its first word gets too rare.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +52,18 @@ class Phrases:
         """The values of the words ``by`` places further on, 0 at the end."""
         return np.concatenate([values[by:], np.zeros(min(by, len(values)), values.dtype)])
 
-    def pairs(self) -> np.ndarray:
-        return mix(self.words * np.uint64(3) + self.lead(self.words, 1))
+    def runs(self, known: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For runs of 1, 2, ... words from every word: their hashes, and
+        whether they can be frequent, given the sets of frequent runs of the
+        first lengths."""
+        hashes, may = self.words, np.ones(len(self.words), bool)
+        for k in range(LONGEST):
+            if k:
+                hashes = mix(hashes * np.uint64(3) + self.lead(self.words, k))
+                may = may & self.lead(may, 1) & self.goes_on
+            if k < len(known):
+                may = may & contains(known[k], hashes)
+            yield hashes, may
 
     def strings(self, at: np.ndarray, there: np.ndarray) -> pa.Array:
         """The words numbered ``at``, in lower case, empty where not ``there``."""
@@ -70,11 +81,13 @@ def contains(members: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (members[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def frequent(docs: DataFrame, least: int, items: Callable[[Phrases], np.ndarray]) -> np.ndarray:
-    """The set of hashes that ``items`` gives at least ``least`` times in all."""
+def frequent_runs(docs: DataFrame, least: int, known: list[np.ndarray]) -> np.ndarray:
+    """The set of runs one word longer than the ``known`` ones that occur at
+    least ``least`` times."""
 
     def count(rows, texts):
-        keys, n = np.unique(items(Phrases(rows, texts)), return_counts=True)
+        *_, (hashes, may) = islice(Phrases(rows, texts).runs(known), len(known) + 1)
+        keys, n = np.unique(hashes[may], return_counts=True)
         return {"key": keys.view(np.int64), "n": n}
 
     at = F.shiftrightunsigned("key", 64 - SET_BITS)
@@ -90,19 +103,17 @@ def frequent(docs: DataFrame, least: int, items: Callable[[Phrases], np.ndarray]
 def windows(docs: DataFrame, least: int) -> DataFrame:
     """``(lang, w0.., n)``: how often each longest window occurs.  Rare words
     share one empty window per language."""
-    words = frequent(docs, least, lambda p: p.words)
-    both = lambda p: p.goes_on & contains(words, p.words) & contains(words, p.lead(p.words, 1))
-    pairs = frequent(docs, least, lambda p: p.pairs()[both(p)])
+    known: list[np.ndarray] = []
+    while len(known) < LONGEST - 1:
+        known.append(frequent_runs(docs, least, known))
 
     def count(rows, texts):
         p = Phrases(rows, texts)
-        on = both(p) & contains(pairs, p.pairs())
-        there, key = [contains(words, p.words)], np.where(contains(words, p.words), p.words, 0)
+        there = [may for _, may in p.runs(known)]
         lang = p.langs.indices.to_numpy()[p.rows] if len(p.rows) else np.empty(0, np.int32)
-        key = mix(key + salted(len(p.langs.dictionary) + 1, 7)[lang])
-        for k in range(1, LONGEST):
-            there.append(there[-1] & p.lead(on, k - 1))
-            key = mix(key * np.uint64(5) + np.where(there[-1], p.lead(p.words, k), np.uint64(0)))
+        key = salted(len(p.langs.dictionary) + 1, 7)[lang]
+        for k in range(LONGEST):
+            key = mix(key * np.uint64(5) + np.where(there[k], p.lead(p.words, k), np.uint64(0)))
         _, at, n = np.unique(key, return_index=True, return_counts=True)
         columns = {f"w{k}": p.strings(at + k, there[k][at]) for k in range(LONGEST)} if len(at) else {
             f"w{k}": pa.array([], pa.string()) for k in range(LONGEST)}
