@@ -83,17 +83,18 @@ def contains(members: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def frequent_runs(docs: DataFrame, least: int, known: list[np.ndarray]) -> np.ndarray:
     """The set of runs one word longer than the ``known`` ones that occur at
-    least ``least`` times."""
+    least ``least`` times.  Half of each hash is enough to count by: runs that
+    share it are counted together, which only lets more of them pass."""
 
     def count(rows, texts):
         *_, (hashes, may) = islice(Phrases(rows, texts).runs(known), len(known) + 1)
-        keys, n = np.unique(hashes[may], return_counts=True)
-        return {"key": keys.view(np.int64), "n": n}
+        keys, n = np.unique((hashes[may] >> np.uint64(32)).astype(np.uint32), return_counts=True)
+        return {"key": keys.astype(np.int64), "n": n}
 
-    at = F.shiftrightunsigned("key", 64 - SET_BITS)
+    at = F.shiftright("key", 32 - SET_BITS)
     slots = (map_texts(docs, "text", "key long, n long", count).groupBy("key").agg(F.sum("n").alias("n"))
              .filter(F.col("n") >= least).groupBy(F.shiftright(at, 6).alias("slot"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - SET_BITS}) & 63 as int))")).alias("bits"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftright(key, {32 - SET_BITS}) & 63 as int))")).alias("bits"))
              .toPandas())
     members = np.zeros(1 << (SET_BITS - 6), np.uint64)
     members[slots.slot] = slots.bits.to_numpy(np.int64).view(np.uint64)
