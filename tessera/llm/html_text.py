@@ -41,13 +41,16 @@ FRAME = frozenset("nav footer aside form menu dialog header head".split())
 #: Words in class names, ids and roles of menus, adverts, notices, comments and the like.
 FRAME_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs byline "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
     "discussion disqus footer gdpr header login masthead menu menubar modal nav navbar navigation "
     "newsletter notice notification pagination pager popup promo promotion recommended related "
     "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe "
     "tags teaser toolbar warning widget".split())
 #: Words in the names of elements that hold an article.
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+#: First and last words of names that tell how a page looks, not what an element is.
+LOOKS = frozenset("has no with without is not hide show".split())
+STATES = frozenset("active closed disabled enabled fixed open visible".split())
 _WORD = re.compile(r"[a-z]+")
 
 #: Costs of text in an element of the frame by its tag or hidden, and by its
@@ -66,21 +69,26 @@ class _Element:
 def _named(names: str) -> tuple[bool, bool]:
     """Whether one of the names is that of a frame, and of an article.
 
-    A name counts as a whole: ``cookie-notice`` and ``comment-content`` are
-    frames, ``has-sidebar`` is neither."""
+    The first or last word of a name tells: ``comment-list`` and
+    ``site-footer`` are frames.  ``has-sidebar`` and ``menu-open`` are not, nor
+    is ``entry-header``, which holds the headline."""
     frame = article = False
     for name in names.lower().split():
         words = _WORD.findall(name)
-        if FRAME_WORDS.isdisjoint(words):
+        if not words or words[0] in LOOKS or len(words) > 1 and words[-1] in STATES:
+            continue
+        headline = words[-1] == "header" and words[0] in CONTENT_WORDS
+        if words[0] in FRAME_WORDS or words[-1] in FRAME_WORDS and not headline:
+            frame = True
+        else:
             article = article or not CONTENT_WORDS.isdisjoint(words)
-        elif words[0] in FRAME_WORDS:
-            frame = frame or all(w in FRAME_WORDS or w in CONTENT_WORDS for w in words)
     return frame, article
 
 
 def _place(tag: str, attributes: str, within: _Element) -> tuple[float, bool]:
     """The cost of text in an element for being part of the page's frame, and
-    whether it is part of an article."""
+    whether it is part of an article.  A frame inside an article, such as its
+    comments, is no part of it, whatever the names further inside."""
     cost = within.cost
     if tag in FRAME and not (tag == "header" and within.article):
         cost = FRAME_COST
@@ -90,7 +98,9 @@ def _place(tag: str, attributes: str, within: _Element) -> tuple[float, bool]:
     if _HIDDEN.search(attributes) or _HIDDEN_ATTRIBUTE.search(_QUOTED.sub('""', attributes)):
         return FRAME_COST, article
     frame, content = _named(" ".join(a or b or c for a, b, c in _NAMES.findall(attributes)))
-    return max(cost, NAMED_COST * frame), article or content
+    if frame and not content:
+        return max(cost, NAMED_COST), False
+    return max(cost, NAMED_COST * frame), article or content and not cost
 
 
 def text_blocks(html: str) -> tuple[list[str], list[float], list[int]]:

@@ -170,6 +170,19 @@ def test_wrappers_with_frame_words_keep_their_article():
         assert html_text.main_text(f"<div {wrapper}><p>{body}</p></div>") == ""
 
 
+def test_frames_inside_articles_are_left_out():
+    body = "This sentence belongs to a long story and has no links at all. " * 6
+    other = "Someone else wrote this long remark, which is no part of the story. " * 8
+    for around in ("article", "main", "div id=content"):
+        for name in ("comments", "ad", "cookie-notice", "sidebar", "menu", "comment-list", "commentlist", "post-comments",
+                     "site-footer", "article-comments"):
+            page = (f"<{around}><div class='entry-header'><h1>A headline</h1></div><p>{body}</p>"
+                    f"<div class='{name}'><div class='content'><p>{other}</p></div></div><p>{body}</p></{around.split()[0]}>")
+            assert html_text.main_text(page) == "\n\n".join(["A headline", body.strip(), body.strip()]), (around, name)
+    for name in ("has-sidebar", "menu-open", "with-comments"):
+        assert html_text.main_text(f"<div class='{name}'><article><p>{body}</p></article></div>") == body.strip()
+
+
 def test_conversations_read_back(spark):
     nasty = ["<|im_end|>", "<\\|im_sep|>", "<\\\\|", "<", "|x", "", None, "a\nb"]
     rows = [(1, i, "assistant" if i % 3 else "us\ner", t) for i, t in enumerate(nasty)]
