@@ -9,18 +9,20 @@ than 1.
 
 Plan:
 
-* Out-degrees are attached to the edges once, before the rounds, as the
-  per-edge factor ``d / outdeg[src]``.
-* Edges of ordinary sources are hash-partitioned by ``src`` once and
-  persisted.  Between rounds only the per-target sums travel: a node's
-  score is ``(1 - d) / N`` plus its sum (a missing sum means no inbound
-  mass), so no round joins the full vertex range; the sums are
-  hash-partitioned by node with the edges' partition count, so each round's
-  join moves no edge data.  The vertex range is joined once, at the end.
+* Edges become adjacency blocks before the rounds: one row per source with
+  its ``damping / outdegree`` and an array of targets, repeated edges counted
+  once with their number.  Degrees and scores are joined to blocks, never to
+  single edges.
+* Blocks are hash-partitioned and sorted by source once and persisted.
+  Between rounds only the per-target sums travel: a node's score is
+  ``(1 - d) / N`` plus its sum (a missing sum means no inbound mass).  They
+  come partitioned by node like the blocks, so a round moves and sorts no
+  block.  The vertex range is joined once, at the end.
 * Sources with more edges than an average partition holds ("hot" sources)
-  would make one task do a large share of all work.  Their edges are spread
-  evenly instead and joined to a broadcast of the hot scores; there are at
-  most as many hot sources as partitions, so that broadcast is bounded.
+  would make one task do a large share of all work.  They are cut into many
+  blocks by target, which are spread evenly and joined to a broadcast of the
+  hot scores; there are at most as many hot sources as partitions, so that
+  broadcast is bounded.
 * Contributions are summed per target with map-side partial aggregation, so
   a heavily followed account costs one row per partition in the shuffle.
 * Lineage is cut with a reliable checkpoint every few rounds.
@@ -32,7 +34,7 @@ import logging
 import time
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import work_root
@@ -56,6 +58,46 @@ def max_node_id(edges: DataFrame) -> int:
     return -1 if row.m is None else int(row.m)
 
 
+def adjacency_blocks(edges: DataFrame, parts: int, damping: float,
+                     degrees: DataFrame | None = None) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Blocks ``(src, factor, targets)`` of ordinary and of hot sources, both
+    persisted, and the ids of the hot sources.  ``targets`` holds structs of a
+    target ``dst`` and the number ``times`` of its edges."""
+    distinct = edges.select(F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst")).groupBy(
+        "src", "dst").agg(F.count("*").alias("times")).persist(StorageLevel.MEMORY_AND_DISK)
+    if degrees is None:
+        degrees = distinct.groupBy("src").agg(F.sum("times").alias("degree"))
+    else:
+        degrees = degrees.select(F.col("node").cast("long").alias("src"), F.col("degree").cast("long").alias("degree"))
+    degrees = degrees.filter("degree > 0").persist(StorageLevel.MEMORY_AND_DISK)
+    edge_count = degrees.agg(F.sum("degree")).first()[0] or 0
+    limit = max(1, -(-edge_count // parts))
+    # Fewer than ``parts`` sources can hold more than an average partition each.
+    hot = [r.src for r in degrees.filter(F.col("degree") > limit).select("src").collect()]
+    hot_ids = F.broadcast(edges.sparkSession.createDataFrame([(x,) for x in hot], "src long"))
+    factor = (F.lit(damping) / F.col("degree")).alias("factor")
+    targets = F.collect_list(F.struct("dst", "times")).alias("targets")
+
+    ordinary = (distinct.join(hot_ids, "src", "left_anti").repartition(parts, "src").groupBy("src").agg(targets)
+                .join(degrees, "src", "left").select("src", factor, "targets")
+                .sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK))
+    spread = (distinct.join(hot_ids, "src", "left_semi")
+              .groupBy("src", F.pmod(F.xxhash64("dst"), F.lit(8 * parts)).alias("part")).agg(targets)
+              .join(F.broadcast(degrees.filter(F.col("degree") > limit)), "src").select("src", factor, "targets")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    ordinary.count()
+    spread.count()
+    distinct.unpersist()
+    degrees.unpersist()
+    return ordinary, spread, hot
+
+
+def shares(blocks: DataFrame, score: Column) -> DataFrame:
+    """``(dst, c)``: what each block passes on to its targets."""
+    return blocks.select((score * F.col("factor")).alias("share"), F.inline("targets")).select(
+        "dst", (F.col("share") * F.col("times")).alias("c"))
+
+
 def pagerank(edges: DataFrame, max_node_id: int, damping: float = 0.85,
              iterations: int = 10, partitions: int | None = None,
              checkpoint_every: int = 3, timings: list | None = None,
@@ -70,59 +112,21 @@ def pagerank(edges: DataFrame, max_node_id: int, damping: float = 0.85,
         return spark.createDataFrame([], "node long, score double")
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     work_root(spark)
-
-    e = edges.select(F.col("src").cast("long").alias("src"),
-                     F.col("dst").cast("long").alias("dst"))
-    if degrees is None:
-        deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    else:
-        deg = degrees.select(F.col("node").cast("long").alias("src"),
-                             F.col("degree").cast("long").alias("outdeg")).filter(
-            F.col("outdeg") > 0)
-    deg = deg.persist(StorageLevel.MEMORY_AND_DISK)
-    edge_count = deg.agg(F.sum("outdeg")).first()[0] or 0
-    hot_limit = max(1, -(-edge_count // parts))
-
-    weighted = e.join(deg, "src").select(
-        "src", "dst", (F.lit(damping) / F.col("outdeg")).alias("factor"),
-        (F.col("outdeg") > hot_limit).alias("hot"))
-    cold = (weighted.filter(~F.col("hot")).drop("hot")
-            .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
-    hot = (weighted.filter(F.col("hot")).drop("hot")
-           .repartition(parts).persist(StorageLevel.MEMORY_AND_DISK))
-    hot_list = [r.src for r in deg.filter(F.col("outdeg") > hot_limit).select("src").collect()]
-    hot_count = len(hot_list)
-    if hot_count > parts:
-        raise AssertionError("hot source count exceeds its bound")
-    hot_ids = spark.createDataFrame([(x,) for x in hot_list], "node long")
-
-    base = (1.0 - damping) / n
-
-    def score_of(sum_col):
-        return F.lit(base) + F.coalesce(sum_col, F.lit(0.0))
+    blocks, hot_blocks, hot = adjacency_blocks(edges, parts, damping, degrees)
+    hot_ids = spark.createDataFrame([(x,) for x in hot], "node long")
+    score = F.lit((1.0 - damping) / n) + F.coalesce("s", F.lit(0.0))
 
     start = time.time()
     sums = None
-    cold.count()
-    if hot_count:
-        hot.count()
-    held = [cold, hot, deg]
     for it in range(iterations):
         if sums is None:
-            contrib = cold.select("dst", (F.col("factor") / F.lit(float(n))).alias("c"))
-            if hot_count:
-                contrib = contrib.unionByName(
-                    hot.select("dst", (F.col("factor") / F.lit(float(n))).alias("c")))
+            passed = shares(blocks.unionByName(hot_blocks), F.lit(1.0 / n))
         else:
-            contrib = cold.join(sums, cold.src == sums.node, "left").select(
-                "dst", (score_of(F.col("s")) * F.col("factor")).alias("c"))
-            if hot_count:
-                hot_scores = hot_ids.join(sums, "node", "left").select(
-                    "node", score_of(F.col("s")).alias("score"))
-                contrib = contrib.unionByName(hot.join(
-                    F.broadcast(hot_scores), hot.src == hot_scores.node).select(
-                        "dst", (F.col("score") * F.col("factor")).alias("c")))
-        new_sums = contrib.groupBy(F.col("dst").alias("node")).agg(F.sum("c").alias("s"))
+            passed = shares(blocks.join(sums, blocks.src == sums.node, "left"), score)
+            if hot:
+                hot_sums = F.broadcast(hot_ids.join(sums, "node", "left"))
+                passed = passed.unionByName(shares(hot_blocks.join(hot_sums, hot_blocks.src == hot_sums.node), score))
+        new_sums = passed.groupBy(F.col("dst").alias("node")).agg(F.sum("c").alias("s"))
         if (it + 1) % checkpoint_every == 0 or it + 1 == iterations:
             new_sums = new_sums.checkpoint(eager=True)
         else:
@@ -139,9 +143,8 @@ def pagerank(edges: DataFrame, max_node_id: int, damping: float = 0.85,
     if sums is None:
         scores = vertices.select("node", F.lit(1.0 / n).alias("score"))
     else:
-        scores = vertices.join(sums, "node", "left").select(
-            "node", score_of(F.col("s")).alias("score"))
+        scores = vertices.join(sums, "node", "left").select("node", score.alias("score"))
     scores = scores.checkpoint(eager=True)
-    for df in held:
-        df.unpersist()
+    blocks.unpersist()
+    hot_blocks.unpersist()
     return scores

@@ -1 +1 @@
-"""Structured Streaming summaries and the upsert table they write."""
+"""Structured Streaming summaries."""

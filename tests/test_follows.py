@@ -63,6 +63,34 @@ def test_pagerank_hot_source_path_matches_numpy(spark):
         assert abs(got[node] - want[node]) < 1e-12
 
 
+def test_pagerank_rounds_sort_and_move_no_blocks(spark):
+    from pyspark.sql import functions as F
+    edges = spark.range(4000).select((F.col("id") % 301).alias("src"), (F.col("id") * 7 % 500).alias("dst"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        blocks, _, hot = PR.adjacency_blocks(edges, 8, 0.85)
+        assert not hot and blocks.count() == 301  # one row per source
+        sums = spark.range(500).select(F.col("id").alias("node"), F.lit(0.1).alias("s")).groupBy("node").agg(
+            F.sum("s").alias("s")).checkpoint()
+        joined = PR.shares(blocks.join(sums, blocks.src == sums.node, "left"), F.col("s"))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan
+    above_cache = plan.split("InMemoryRelation")[0]
+    assert "Sort [src" not in above_cache and "hashpartitioning(src" not in above_cache
+    assert len(joined.collect()) == edges.distinct().count()
+
+
+def test_pagerank_of_one_edge_repeated_by_a_hot_source(spark):
+    edges = [(3, 1)] * 400 + [(i, (i * 3) % 20) for i in range(20)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r.node: r.score for r in PR.pagerank(df, 19, partitions=4).collect()}
+    want = _numpy_pagerank(edges, 20)
+    assert all(abs(got[i] - want[i]) < 1e-12 for i in range(20))
+
+
 def test_two_hop_small_graph(spark):
     got = [tuple(r) for r in NB.friends_two_hop(_edges(spark), 0, n=1).collect()]
     assert sorted(got) == [(0, 1, 1), (1, 2, 2)]

@@ -1,8 +1,9 @@
 import datetime as dt
 import os
 
+import pytest
+
 from tessera.streaming import summaries as S
-from tessera.streaming.upsert_table import finished_batches, read_current, upsert_batch
 
 
 def _write(spark, rows, schema, path):
@@ -37,66 +38,27 @@ def test_glucose_grid_counts_late_rows(spark, scratch):
     assert got == {(90.0, 5): 1, (100.0, 5): 2, (90.0, 3): 1}
 
 
-def test_replayed_batch_is_written_once(spark, scratch):
-    path = os.path.join(scratch, "t")
-    df = spark.createDataFrame([(1, 5), (2, 7)], "k long, v long")
-    upsert_batch(df, path, 0)
-    upsert_batch(spark.createDataFrame([(1, 6)], "k long, v long"), path, 1)
-    upsert_batch(spark.createDataFrame([(1, 6)], "k long, v long"), path, 1)
-    got = {r.k: r.v for r in read_current(spark, path, ["k"], ["v"]).collect()}
-    assert got == {1: 6, 2: 7}
-    assert len(finished_batches(path)) == 2
-
-
-def test_half_written_batch_is_written_again(spark, scratch):
-    path = os.path.join(scratch, "t")
-    rows = spark.createDataFrame([(k, k) for k in range(8)], "k long, v long")
-    upsert_batch(rows, path, 0)
-    # What a crash in the middle of a commit leaves: some files, no marker.
-    os.remove(os.path.join(finished_batches(path)[0], "_SUCCESS"))
-    some = sorted(f for f in os.listdir(next(iter(_batch_folders(path)))) if f.endswith(".parquet"))
-    os.remove(os.path.join(next(iter(_batch_folders(path))), some[0]))
-    assert not finished_batches(path)
-    upsert_batch(rows, path, 0)
-    got = {r.k: r.v for r in read_current(spark, path, ["k"], ["v"]).collect()}
-    assert got == {k: k for k in range(8)}
-
-
-def _batch_folders(path):
-    root = os.path.join(path, "_batches")
-    return [os.path.join(root, d) for d in sorted(os.listdir(root))]
-
-
-def test_compaction_keeps_the_table_and_prunes_reads(spark, scratch):
-    from tessera.streaming.upsert_table import compact, latest_snapshot
-    path = os.path.join(scratch, "t")
-    schema = "k long, v long"
-    upsert_batch(spark.createDataFrame([(1, 1), (2, 2)], schema), path, 0)
-    upsert_batch(spark.createDataFrame([(1, 3)], schema), path, 1)
-    compact(spark, path, ["k"], ["v"], 1)
-    compact(spark, path, ["k"], ["v"], 1)
-    assert latest_snapshot(path) == 1
-    upsert_batch(spark.createDataFrame([(2, 5), (3, 7)], schema), path, 2)
-    got = {r.k: r.v for r in read_current(spark, path, ["k"], ["v"]).collect()}
-    assert got == {1: 3, 2: 5, 3: 7}
-    # An unfinished snapshot (no success marker) is ignored.
-    os.makedirs(os.path.join(path, "_snapshots", "upto=2"))
-    assert latest_snapshot(path) == 1
-    got = {r.k: r.v for r in read_current(spark, path, ["k"], ["v"]).collect()}
-    assert got == {1: 3, 2: 5, 3: 7}
-
-
-def test_long_stream_compacts(spark, scratch, monkeypatch):
-    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+def test_replayed_batch_counts_once(spark, scratch):
     land, table, ckpt = (os.path.join(scratch, x) for x in ("in", "table", "ckpt"))
     rows = [(u, u % 3, float(u % 5), u) for u in range(12)]
-    for i in range(6):
-        _write(spark, rows[2 * i: 2 * i + 2], S.RATINGS_SCHEMA, f"{land}/f{i}")
+    for i in range(3):
+        _write(spark, rows[4 * i: 4 * i + 4], S.RATINGS_SCHEMA, f"{land}/f{i}")
+    S.update_rating_summary(spark, f"{land}/*", table, ckpt)
+    want = sorted(map(tuple, S.rating_summary(spark, table).collect()))
+    assert want == sorted((m, 4, 4, sum(r for _, k, r, _ in rows if k == m) / 4) for m in range(3))
+    # What a crash just after the last write leaves: a summary, but no commit.
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
     S.update_rating_summary(spark, f"{land}/*", table, ckpt)
-    from tessera.streaming.upsert_table import latest_snapshot
-    assert latest_snapshot(table) == 4
-    got = {r.movie_id: (r.reviews, r.avg_rating) for r in S.rating_summary(spark, table).collect()}
-    want = {}
-    for u, m, r, _ in rows:
-        want.setdefault(m, []).append(r)
-    assert got == {m: (len(v), sum(v) / len(v)) for m, v in want.items()}
+    assert len(os.listdir(table)) == 4
+    assert sorted(map(tuple, S.rating_summary(spark, table).collect())) == want
+
+
+def test_half_written_summary_is_not_read(spark, scratch):
+    table = os.path.join(scratch, "table")
+    with pytest.raises(FileNotFoundError):
+        S.newest(spark, table)
+    for batch in range(3):
+        spark.range(batch + 1).write.parquet(f"{table}/{batch:012d}-a")
+    os.remove(os.path.join(table, f"{2:012d}-a", "_SUCCESS"))
+    assert S.newest(spark, table).count() == 2
