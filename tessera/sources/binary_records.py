@@ -9,13 +9,15 @@ optional ``limit`` reads only the first records in file-name order.
 
 Writing produces one file per partition, named by partition index, so a
 range-partitioned and sorted DataFrame is written in key order.  Each task
-writes under a temporary name that includes its attempt number; the job
-commit renames exactly one attempt per partition, so retried or speculative
-tasks never leave duplicate files.
+attempt writes a file of its own.  When all tasks are done, a manifest is
+written that names the one file of each partition and its size.  Readers take
+the files of the manifest only, so what failed or repeated attempts leave
+behind does not count, and a folder without a manifest is refused.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
 import uuid
 
@@ -31,6 +33,8 @@ from pyspark.sql.types import (DoubleType, FloatType, IntegerType, LongType,
 
 from tessera.session import filesystem, ship_package
 
+MANIFEST = "_manifest.json"
+
 # struct-module codes supported in a layout, with NumPy and Spark types.
 _CODES = {
     "i": ("<i4", IntegerType()),
@@ -52,22 +56,31 @@ def parse_layout(layout: str, names: list[str]):
     return dtype, schema
 
 
-def _filesystem(uri: str):
-    return filesystem(uri)
+def write_manifest(uri: str, files: list[tuple[str, int]]) -> None:
+    """Declare a folder of record files complete: ``files`` are its names and
+    sizes in bytes, in reading order."""
+    fs, root = filesystem(uri)
+    path = posixpath.join(root, MANIFEST)
+    if fs.get_file_info(path).type != pafs.FileType.NotFound:
+        raise FileExistsError(f"{uri} already holds records")
+    fs.create_dir(root, recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(json.dumps({"files": files}).encode())
 
 
 def list_record_files(uri: str):
-    """``[(path, size)]`` of the data files of a file or folder, by name."""
-    fs, root = _filesystem(uri)
+    """``[(path, size)]`` of a single file, or of the files that a folder's
+    manifest names."""
+    fs, root = filesystem(uri)
     info = fs.get_file_info(root)
     if info.type == pafs.FileType.File:
         return fs, [(root, info.size)]
-    if info.type != pafs.FileType.Directory:
-        raise FileNotFoundError(uri)
-    files = fs.get_file_info(pafs.FileSelector(root, recursive=False))
-    keep = [(f.path, f.size) for f in files if f.type == pafs.FileType.File
-            and not f.base_name.startswith(("_", "."))]
-    return fs, sorted(keep)
+    path = posixpath.join(root, MANIFEST)
+    if fs.get_file_info(path).type != pafs.FileType.File:
+        raise FileNotFoundError(f"{uri} has no manifest, so its records are incomplete")
+    with fs.open_input_stream(path) as f:
+        files = json.loads(f.read())["files"]
+    return fs, [(posixpath.join(root, name), size) for name, size in files]
 
 
 class _Slice(InputPartition):
@@ -106,7 +119,7 @@ class _Reader(DataSourceReader):
     def read(self, partition):
         if partition.count == 0:
             return
-        fs, _ = _filesystem(self.uri)
+        fs, _ = filesystem(self.uri)
         width = self.dtype.itemsize
         with fs.open_input_file(partition.path) as f:
             done = 0
@@ -123,61 +136,45 @@ class _Reader(DataSourceReader):
                 done += take
 
 
-class _Committed(WriterCommitMessage):
-    def __init__(self, temp: str, final: str, size: int):
-        self.temp, self.final, self.size = temp, final, size
+class _Written(WriterCommitMessage):
+    def __init__(self, partition: int, name: str, size: int):
+        self.partition, self.name, self.size = partition, name, size
 
 
 class _Writer(DataSourceArrowWriter):
     def __init__(self, options, dtype):
         self.uri = options["path"]
         self.dtype = dtype
-        self.job = options.get("job_id") or uuid.uuid4().hex[:8]
 
     def write(self, iterator):
         from pyspark import TaskContext
-        ctx = TaskContext.get()
-        # Attempt numbers restart with the stage; the task attempt id never repeats.
-        pid, attempt = ctx.partitionId(), ctx.taskAttemptId()
-        fs, root = _filesystem(self.uri)
-        tmp_dir = posixpath.join(root, f"_temporary-{self.job}")
-        fs.create_dir(tmp_dir, recursive=True)
-        temp = posixpath.join(tmp_dir, f"part-{pid:08d}-attempt-{attempt}.bin")
-        final = posixpath.join(root, f"part-{pid:08d}.bin")
+        partition = TaskContext.get().partitionId()
+        fs, root = filesystem(self.uri)
+        fs.create_dir(root, recursive=True)
+        name = f"part-{partition:08d}-{uuid.uuid4().hex}.bin"
         size = 0
-        with fs.open_output_stream(temp) as out:
+        with fs.open_output_stream(posixpath.join(root, name)) as out:
             for batch in iterator:
                 recs = np.empty(batch.num_rows, dtype=self.dtype)
-                for name in self.dtype.names:
-                    col = batch.column(batch.schema.get_field_index(name))
+                for field in self.dtype.names:
+                    col = batch.column(batch.schema.get_field_index(field))
                     if col.null_count:
-                        raise ValueError(f"column {name} holds NULL; records cannot")
-                    recs[name] = col.to_numpy(zero_copy_only=False)
+                        raise ValueError(f"column {field} holds NULL; records cannot")
+                    recs[field] = col.to_numpy(zero_copy_only=False)
                 data = recs.tobytes()
                 out.write(data)
                 size += len(data)
-        return _Committed(temp, final, size)
+        return _Written(partition, name, size)
 
     def commit(self, messages):
-        fs, root = _filesystem(self.uri)
-        for m in messages:
-            if m is not None:
-                fs.move(m.temp, m.final)
-        fs.delete_dir(posixpath.join(root, f"_temporary-{self.job}"))
+        done = sorted((m for m in messages if m is not None), key=lambda m: m.partition)
+        write_manifest(self.uri, [(m.name, m.size) for m in done])
 
     def abort(self, messages):
-        fs, root = _filesystem(self.uri)
-        tmp_dir = posixpath.join(root, f"_temporary-{self.job}")
+        fs, root = filesystem(self.uri)
         for m in messages:
             if m is not None:
-                try:
-                    fs.delete_file(m.temp)
-                except OSError:
-                    pass
-        try:
-            fs.delete_dir(tmp_dir)
-        except OSError:
-            pass
+                fs.delete_file(posixpath.join(root, m.name))
 
 
 class FixedRecords(DataSource):
@@ -213,12 +210,12 @@ def write_records(df: DataFrame, path: str, layout: str) -> int:
     file per partition; returns the number of bytes written."""
     spark = df.sparkSession
     _register(spark)
-    fs, root = _filesystem(path)
+    fs, root = filesystem(path)
     if fs.get_file_info(root).type != pafs.FileType.NotFound:
         raise FileExistsError(f"{path} already exists")
     names = df.columns
     df.write.format("fixedrecords").mode("append").option("layout", layout).option(
-        "names", ",".join(names)).option("job_id", uuid.uuid4().hex[:8]).save(path)
+        "names", ",".join(names)).save(path)
     _, files = list_record_files(path)
     return sum(size for _, size in files)
 

@@ -107,9 +107,14 @@ def test_binary_round_trip_of_odd_squares(spark, scratch):
     assert rows[0] == (1, 1) and rows[-1] == (41, 1681) and len(rows) == 21
     assert B.read_records(spark, path, "<iq", ["n", "square"], limit=4).count() == 4
     # A deliberately truncated record file, made up for this test.
-    with open(os.path.join(path, "part-99999.bin"), "wb") as f:
+    broken = os.path.join(path, "part-99999.bin")
+    with open(broken, "wb") as f:
         f.write(b"\x00" * 5)
-    with pytest.raises(Exception):
+    assert B.read_records(spark, path, "<iq", ["n", "square"]).count() == 21  # the manifest does not name it
+    with pytest.raises(Exception, match="whole number"):
+        B.read_records(spark, broken, "<iq", ["n", "square"]).count()
+    os.remove(os.path.join(path, B.MANIFEST))
+    with pytest.raises(Exception, match="no manifest"):
         B.read_records(spark, path, "<iq", ["n", "square"]).count()
 
 
@@ -147,25 +152,21 @@ def test_two_hop_with_a_hot_root_matches_brute_force(spark):
     assert got_r == _brute_two_hop(rows, 0, 10, inbound=False)
 
 
-def test_record_commit_keeps_one_attempt_per_partition(scratch):
-    import numpy as np
-
+def test_records_of_failed_attempts_do_not_count(spark, scratch):
     dtype, _ = B.parse_layout("<qq", ["a", "b"])
     out = os.path.join(scratch, "recs")
-    writer = B._Writer({"path": out, "job_id": "j1"}, dtype)
-    tmp = os.path.join(out, "_temporary-j1")
-    os.makedirs(tmp)
-    # Attempt 0 of partition 3 failed half-way; attempt 1 finished.
-    with open(os.path.join(tmp, "part-00003-attempt-0.bin"), "wb") as f:
-        f.write(b"\x01" * 8)
-    good = np.array([(1, 2), (3, 4)], dtype=dtype).tobytes()
-    with open(os.path.join(tmp, "part-00003-attempt-1.bin"), "wb") as f:
-        f.write(good)
-    writer.commit([B._Committed(os.path.join(tmp, "part-00003-attempt-1.bin"),
-                                os.path.join(out, "part-00003.bin"), len(good))])
-    assert sorted(os.listdir(out)) == ["part-00003.bin"]
-    with open(os.path.join(out, "part-00003.bin"), "rb") as f:
-        assert f.read() == good
+    os.makedirs(out)
+    # Partition 3 was written half-way, then whole by another attempt.
+    rows = np.array([(1, 2), (3, 4)], dtype=dtype).tobytes()
+    for name, data in (("part-3-x.bin", rows[:16]), ("part-3-y.bin", rows), ("part-1-z.bin", rows[:16])):
+        with open(os.path.join(out, name), "wb") as f:
+            f.write(data)
+    writer = B._Writer({"path": out}, dtype)
+    writer.commit([B._Written(3, "part-3-y.bin", 32), None, B._Written(1, "part-1-z.bin", 16)])
+    assert [os.path.basename(p) for p, _ in B.list_record_files(out)[1]] == ["part-1-z.bin", "part-3-y.bin"]
+    assert B.read_records(spark, out, "<qq", ["a", "b"]).count() == 3
+    with pytest.raises(FileExistsError):
+        writer.commit([])
 
 
 def test_record_limit_spans_files_in_name_order(spark, scratch):
@@ -178,23 +179,17 @@ def test_record_limit_spans_files_in_name_order(spark, scratch):
         recs = np.array([(start + j, -(start + j)) for j in range(10)], dtype=dtype)
         with open(os.path.join(folder, f"part-{i:05d}.bin"), "wb") as f:
             f.write(recs.tobytes())
+    B.write_manifest(folder, [(f"part-{i:05d}.bin", 160) for i in range(3)])
     got = [r.a for r in B.read_records(spark, folder, "<qq", ["a", "b"], limit=15,
                                        records_per_partition=4).collect()]
     assert sorted(got) == list(range(15))
     assert B.read_records(spark, folder, "<qq", ["a", "b"]).count() == 30
 
 
-def test_record_abort_removes_only_its_temporary_files(scratch):
+def test_record_abort_removes_only_its_own_files(scratch):
     dtype, _ = B.parse_layout("<qq", ["a", "b"])
-    out = os.path.join(scratch, "recs")
-    os.makedirs(out)
-    with open(os.path.join(out, "keep.txt"), "w") as f:
-        f.write("not ours")
-    writer = B._Writer({"path": out, "job_id": "j2"}, dtype)
-    tmp = os.path.join(out, "_temporary-j2")
-    os.makedirs(tmp)
-    temp = os.path.join(tmp, "part-00000-attempt-0.bin")
-    with open(temp, "wb") as f:
-        f.write(b"\x00" * 16)
-    writer.abort([B._Committed(temp, os.path.join(out, "part-00000.bin"), 16)])
-    assert sorted(os.listdir(out)) == ["keep.txt"]
+    for name in ("keep.txt", "part-0-a.bin"):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write("x" * 16)
+    B._Writer({"path": scratch}, dtype).abort([B._Written(0, "part-0-a.bin", 16), None])
+    assert os.listdir(scratch) == ["keep.txt"]
