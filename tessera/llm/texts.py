@@ -2,7 +2,7 @@
 NumPy over the UTF-8 bytes instead of text by text.
 
 A token's 64-bit hash depends only on its bytes, so it is the same in every
-task and every run.  Memory follows the bytes of one block: about 2 MB of
+task and every run.  Memory follows the bytes of one block: about 1 MB of
 text, or one text if that is longer.
 """
 
@@ -18,10 +18,10 @@ from pyspark.sql.types import StructType
 
 from tessera.session import ship_package
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 _STEP = 0x9E3779B97F4A7C15
 _BASE = 0xD1342543DE82EF95
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
