@@ -3,7 +3,8 @@
 Each paragraph is hashed to a wide vector, and a document's fingerprint is
 the sum of its paragraphs' vectors modulo powers of two.  The order of
 paragraphs does not matter, and adding or removing one changes the
-fingerprint by just its vector, without the rest of the text.
+fingerprint by just its vector, without the rest of the text.  Empty
+paragraphs do not count.
 
 The first 8 lanes (modulo 2^64) are a cryptographic hash of the paragraph and
 tell texts apart.  The other 128 lanes (modulo 2^32) count its word pairs with
@@ -31,7 +32,7 @@ def vectors(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     data = texts.data.tobytes()
     exact = np.zeros((texts.n, EXACT), np.uint64)
     for i, (a, b) in enumerate(zip(texts.first[:-1].tolist(), texts.first[1:].tolist())):
-        digests = b"".join(blake2b(p).digest() for p in data[a:b].split(b"\n"))
+        digests = b"".join(blake2b(p).digest() for p in data[a:b].split(b"\n") if p)
         exact[i] = np.frombuffer(digests, "<u8").reshape(-1, EXACT).sum(axis=0, dtype=np.uint64)
     starts, rows, hashes = texts.tokens(WORDS)
     lines = texts.tokens(LINES)[0]
@@ -76,11 +77,12 @@ def fingerprints(docs: DataFrame, columns: dict[str, str],
     the two text columns whose fingerprints it compares.
 
     A null text has the fingerprint of an empty one.  Other columns are kept
-    as they are.
+    as they are, except that a new column replaces one of its name.
     """
     ship_package(docs.sparkSession)
     compare = compare or {}
-    kept = [f for f in docs.schema.fields if f.name not in columns]
+    replaced = {*columns, *columns.values(), *compare}
+    kept = [f for f in docs.schema.fields if f.name not in replaced]
     schema = StructType([*kept, *[StructField(n, StringType()) for n in columns.values()]])
     for name in compare:
         schema = StructType([*schema.fields, StructField(name, DoubleType())])

@@ -180,9 +180,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset`` added.
 
     ``pieces`` has a ``length`` from 1 to ``capacity`` per row (a length of
-    null, 0 or beyond the capacity is an error) and any other columns except
-    ``chunk`` and ``rank``; they are written once to the shared folder.  The
-    driver gets one count per length.  Sequences have no gaps before their
+    null, 0 or beyond the capacity is an error) and any other columns, written
+    once to the shared folder; those named like the two new ones are replaced.
+    The driver gets one count per length.  Sequences have no gaps before their
     end.  An empty table gives an empty result.
     """
     spark = pieces.sparkSession
@@ -207,6 +207,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     length = F.coalesce(F.col("length").cast(LongType()), F.lit(0))
     pieces = pieces.withColumn("length", length)
+    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    pieces = pieces.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("piece"), "length")
     schema = StructType([*pieces.schema.fields, StructField("chunk", IntegerType()),
                          StructField("rank", LongType())])
     path = fresh_dir(spark, "pieces")
@@ -228,5 +230,5 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         return type(length)(sequence).to_frame("sequence").assign(offset=offset)
 
     return (out.withColumn("place", place("length", F.col("base") + F.col("rank")))
-            .select(*pieces.columns, F.col("place.sequence").alias("sequence_id"),
+            .select("piece.*", F.col("place.sequence").alias("sequence_id"),
                     F.col("place.offset").alias("offset")))

@@ -131,6 +131,24 @@ def test_fingerprints_add_up():
     ab, ba, a, b = prints("one two\nthree", "three\none two", "one two", "three")
     assert ab == ba == fingerprint.combine(a, b) and fingerprint.combine(ab, b, remove=True) == a
     assert a != b
+    empty, spaced = prints("", "\none two\n\n")
+    assert fingerprint.combine(empty, a) == a == spaced
+
+
+def test_new_columns_replace_those_of_their_name(spark):
+    work_root(spark)
+    docs = spark.createDataFrame([(1, "one two", "old", 5), (2, None, None, None)],
+                                 "doc_id long, text string, print string, near int")
+    found = fingerprint.fingerprints(docs, {"text": "print"}, {"near": ("text", "text")})
+    assert found.columns == ["doc_id", "print", "near"]
+    assert [(r.doc_id, len(r.print), r.near) for r in found.orderBy("doc_id").collect()] == [(1, 1152, 1), (2, 1152, 1)]
+    names = ["chunk", "rank", "base", "place", "piece", "count"]
+    rows = [(n, -1, *[k] * len(names)) for k, n in enumerate([3, 5, 4, 3])]
+    packed = packing.pack(spark.createDataFrame(rows, ["length", "offset", *names]), 8)
+    assert packed.columns == ["length", *names, "sequence_id", "offset"]
+    got = sorted(packed.collect(), key=lambda r: r.rank)
+    assert [(r.length, *r[1:7]) for r in got] == [(n, *[k] * 6) for k, n in enumerate([3, 5, 4, 3])]
+    assert all(0 <= r.offset <= 8 - r.length for r in got) and len({r.sequence_id for r in got}) == 2
 
 
 def test_minimum_cut_is_cheapest():
