@@ -224,11 +224,14 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
                           F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
     out = numbered.join(broadcast_if_few(bases, 500_000), ["length", "chunk"])
 
-    @F.pandas_udf("sequence long, offset long")
-    def place(length, number):
-        sequence, offset = plan.value.places(length.to_numpy(), number.to_numpy())
-        return type(length)(sequence).to_frame("sequence").assign(offset=offset)
-
-    return (out.withColumn("place", place("length", F.col("base") + F.col("rank")))
-            .select("piece.*", F.col("place.sequence").alias("sequence_id"),
-                    F.col("place.offset").alias("offset")))
+    def place(batches):
+        for batch in batches:
+            length, number = (batch.column(c).to_numpy() for c in ("length", "number"))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("piece"), *map(pa.array, plan.value.places(length, number))],
+                names=["piece", "sequence_id", "offset"])
+
+    found = StructType([pieces.schema["piece"], StructField("sequence_id", LongType()),
+                        StructField("offset", LongType())])
+    return (out.select("piece", "length", (F.col("base") + F.col("rank")).alias("number"))
+            .mapInArrow(place, found).select("piece.*", "sequence_id", "offset"))
