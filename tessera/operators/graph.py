@@ -105,3 +105,37 @@ def node_report(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(
         F.count(F.lit(1)).alias("degree"), F.max("inbound").alias("max_inbound"),
         F.sum("flow").alias("net"))
+
+
+def clustering(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(account, contacts, triangles, clustering)`` of every node.
+
+    Two different nodes are in contact if an edge joins them in either
+    direction.  ``clustering`` is the share of pairs of a node's contacts that
+    are in contact themselves, null below two contacts.
+
+    Each contact is kept by the end with fewer contacts, so even the list of a
+    node that everyone follows is short (at most the root of twice the number
+    of contacts), and a triangle is found once, where two lists meet.
+    """
+    work_root(edges.sparkSession)
+    a, b = F.col(src), F.col(dst)
+    pairs = edges.filter(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    pairs = pairs.checkpoint()
+    contacts = node_degree(pairs, "a", "b")
+    rank = lambda end: contacts.select(F.col("node").alias(end), F.struct("degree", "node").alias(f"rank_{end}"))
+    ranked = pairs.join(rank("a"), "a").join(rank("b"), "b")
+    near = (ranked.select(F.least("rank_a", "rank_b")["node"].alias("a"), F.greatest("rank_a", "rank_b")["node"].alias("b"))
+            .groupBy("a").agg(F.collect_list("b").alias("near")).checkpoint())
+    met = (near.select("a", "near", F.explode("near").alias("b"))
+           .join(near.select(F.col("a").alias("b"), F.col("near").alias("far")), "b")
+           .select("a", "b", F.array_intersect("near", "far").alias("both")).filter(F.size("both") > 0))
+    part = lambda node, n: F.struct(node.alias("node"), n.cast("long").alias("n"))
+    corners = F.concat(F.array(part(F.col("a"), F.size("both")), part(F.col("b"), F.size("both"))),
+                       F.transform("both", lambda c: part(c, F.lit(1))))
+    triangles = met.select(F.inline(corners)).groupBy("node").agg(F.sum("n").alias("triangles"))
+    n = F.coalesce("degree", F.lit(0))
+    found = F.coalesce("triangles", F.lit(0))
+    return (distinct_nodes(edges, src, dst).join(contacts, "node", "left").join(triangles, "node", "left")
+            .select(F.col("node").alias("account"), n.alias("contacts"), found.alias("triangles"),
+                    F.when(n > 1, found / (n * (n - 1) / 2)).alias("clustering")))

@@ -152,3 +152,22 @@ def first_genre_group(movies: DataFrame) -> DataFrame:
     group = recode_category(first, GENRE_GROUPS, "other")
     return movies.select("movie_id", first.alias("first_genre"),
                          group.alias("group"))
+
+
+def unusable_reason() -> F.Column:
+    """Why a rating cannot be used; null if it can."""
+    return (F.when(F.col("user_id").isNull(), "no user")
+            .when(F.col("rating").isNull() | F.isnan("rating"), "no rating"))
+
+
+def current_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each user's latest usable rating of each movie, of several at that time
+    the highest, with the number of different versions and whether the
+    catalogue has the movie."""
+    latest = (ratings.filter(unusable_reason().isNull()).groupBy("user_id", "movie_id")
+              .agg(F.max(F.struct("timestamp", "rating")).alias("last"),
+                   F.countDistinct(F.struct("timestamp", "rating")).alias("versions")))
+    known = movies.select("movie_id", F.lit(True).alias("known")).distinct()
+    return latest.join(known, "movie_id", "left").select(
+        "user_id", "movie_id", "last.rating", "last.timestamp", "versions",
+        F.coalesce("known", F.lit(False)).alias("in_catalogue"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import ascii_lower, min_gap, tokens
@@ -169,3 +169,22 @@ def rank_matches(docs: DataFrame, terms=("death", "life"), k1: float = 1.2,
              / (F.col(f) + k1 * length) for f, d in zip(names, holding)]
     return (counts.withColumn("score", sum(parts[1:], parts[0])).filter("score > 0")
             .select("id", "name", "score").orderBy(F.desc("score"), "id"))
+
+
+def year_shares(ngrams: DataFrame, smoothing: int = 3) -> DataFrame:
+    """``(bigram, year, occurrences, share, smoothed)``: each bigram's share of
+    a year's text, and its mean over ``smoothing`` years to each side.
+
+    Years without the bigram count as 0 in the mean, years without any row are
+    left out.
+    """
+    number = F.col("year").cast("int")
+    uses = ngrams.groupBy("bigram", "year").agg(F.sum("count").alias("occurrences"))
+    totals = ngrams.groupBy("year").agg(F.sum("count").alias("total"))
+    around = (totals.select(F.explode(F.sequence(number - smoothing, number + smoothing)).alias("number"))
+              .groupBy("number").agg(F.count(F.lit(1)).alias("years")))
+    years = totals.withColumn("number", number).join(around, "number")
+    nearby = Window.partitionBy("bigram").orderBy("number").rangeBetween(-smoothing, smoothing)
+    return (uses.join(years, "year").withColumn("share", F.col("occurrences") / F.col("total"))
+            .select("bigram", "year", "occurrences", "share",
+                    (F.sum("share").over(nearby) / F.col("years")).alias("smoothed")))

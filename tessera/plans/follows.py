@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import neighbourhood as NB
 from tessera.operators import pagerank as PR
+from tessera.operators.graph import clustering
 from tessera.session import fresh_dir, read_table
 from tessera.sources import binary_records as B
 from tessera.sources import delimited as D
@@ -241,3 +242,21 @@ SELECT account, CAST(row_number() OVER (PARTITION BY account ORDER BY shared DES
 FROM c ANTI JOIN e ON c.account = e.src AND c.suggestion = e.dst
 QUALIFY rank <= 10
 """
+
+
+def account_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every account's contacts are in contact with each other."""
+    return clustering(_follows(spark, data_dir))
+
+
+ACCOUNT_CLUSTERING_SQL = """
+WITH near AS (SELECT src AS a, dst AS b FROM follows WHERE src != dst
+              UNION SELECT dst, src FROM follows WHERE src != dst),
+contacts AS (SELECT a, count(*) AS n FROM near GROUP BY a),
+triangles AS (SELECT x.a, count(*) AS n FROM near x JOIN near y ON y.a = x.b
+              JOIN near z ON z.a = x.a AND z.b = y.b WHERE x.b < y.b GROUP BY x.a)
+SELECT account, coalesce(c.n, 0) AS contacts, coalesce(t.n, 0) AS triangles,
+       CASE WHEN c.n > 1 THEN coalesce(t.n, 0) / (c.n * (c.n - 1) / 2) END AS clustering
+FROM (SELECT src AS account FROM follows UNION SELECT dst FROM follows)
+LEFT JOIN contacts c ON c.a = account LEFT JOIN triangles t ON t.a = account
+"""

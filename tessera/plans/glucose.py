@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import episodes
 from tessera.operators import reports as RP
 from tessera.operators.relational import chunk_by_position
 from tessera.session import fresh_dir, read_table
@@ -169,3 +170,24 @@ FROM (SELECT reading_id, glucose,
              CAST(row_number() OVER (ORDER BY ts, reading_id) - 1 AS BIGINT) AS position
       FROM readings WHERE ts IS NOT NULL)
 """
+
+
+def glucose_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patient's episodes of low or high blood glucose."""
+    return episodes.glucose_episodes(read_table(spark, data_dir, "readings"))
+
+
+GLUCOSE_EPISODES_SQL = """
+WITH used AS (
+  SELECT DISTINCT patient_id, reading_id, ts, glucose,
+         CASE WHEN glucose < 70 THEN 'low' WHEN glucose > 180 THEN 'high' ELSE 'normal' END AS kind
+  FROM readings WHERE ts IS NOT NULL AND glucose IS NOT NULL AND NOT isnan(glucose)),
+placed AS (
+  SELECT *, lead(ts) OVER w AS next_ts,
+         row_number() OVER w - row_number() OVER (PARTITION BY patient_id, kind ORDER BY ts, reading_id) AS run
+  FROM used WINDOW w AS (PARTITION BY patient_id ORDER BY ts, reading_id))
+SELECT patient_id, arg_min(reading_id, (ts, reading_id)) AS first_reading_id, kind, min(ts) AS started,
+       max(ts) AS last_seen, (max((ts, reading_id, next_ts)))[3] AS ended, count(*) AS readings,
+       CASE kind WHEN 'low' THEN min(glucose) ELSE max(glucose) END AS extreme
+FROM placed WHERE kind != 'normal' GROUP BY patient_id, kind, run
+"""

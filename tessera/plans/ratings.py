@@ -21,6 +21,8 @@ from tessera.plans import search
 from tessera.session import fresh_dir, read_table
 from tessera.sources.delimited import read_csv_back, scan_delimited, sink_csv
 
+log = logging.getLogger(__name__)
+
 
 def _rm(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
@@ -221,3 +223,34 @@ SELECT movie_id, nullif(name, '') AS name, nullif(genre, '') AS genre FROM movie
 """
 
 RATINGS_AS_TABLE_SQL = "SELECT user_id, movie_id, rating, timestamp FROM ratings"
+
+
+def load_current_ratings(ratings: DataFrame, movies: DataFrame, folder: str) -> dict[str, int]:
+    """Write the clean ratings to ``folder/ratings`` and every unusable row
+    with its reason to ``folder/quarantine``.  Returns how many rows were
+    read, kept, merged into a kept one, and set aside."""
+    spark = ratings.sparkSession
+    R.current_ratings(ratings, movies).write.parquet(f"{folder}/ratings")
+    (ratings.withColumn("reason", R.unusable_reason()).filter("reason is not null")
+     .write.parquet(f"{folder}/quarantine"))
+    read = ratings.count()
+    kept, aside = (spark.read.parquet(f"{folder}/{name}").count() for name in ("ratings", "quarantine"))
+    report = {"read": read, "kept": kept, "merged": read - kept - aside, "set_aside": aside}
+    log.info("ratings loaded into %s: %s", folder, report)
+    return report
+
+
+def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every user's latest rating of each movie, with the unusable rows
+    set aside, and return the clean table."""
+    folder = fresh_dir(spark, "current-ratings")
+    load_current_ratings(*_rm(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/ratings")
+
+
+CURRENT_RATINGS_SQL = """
+SELECT user_id, movie_id, arg_max(rating, (timestamp, rating)) AS rating, max(timestamp) AS timestamp,
+       count(DISTINCT (timestamp, rating)) AS versions,
+       movie_id IN (SELECT movie_id FROM movies) AS in_catalogue
+FROM ratings WHERE user_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating) GROUP BY user_id, movie_id
+"""

@@ -180,3 +180,19 @@ pairs AS (SELECT id, year, toks[i] || ' ' || toks[i + 1] AS bigram
 SELECT bigram, CAST(year AS VARCHAR) AS year, count(*) AS count, count(DISTINCT id) AS books
 FROM pairs GROUP BY bigram, year
 """
+
+
+def bigram_year_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bigram's share of each year's text, also smoothed over years."""
+    return T.year_shares(read_table(spark, data_dir, "bigrams"))
+
+
+BIGRAM_YEAR_SHARES_SQL = """
+WITH totals AS (SELECT year, CAST(year AS INTEGER) AS y, sum(count) AS total FROM bigrams GROUP BY year),
+uses AS (SELECT bigram, b.year, y, CAST(sum(count) AS BIGINT) AS occurrences, sum(count) / any_value(total) AS share
+         FROM bigrams b JOIN totals USING (year) GROUP BY bigram, b.year, y)
+SELECT bigram, year, occurrences, share,
+       sum(share) OVER (PARTITION BY bigram ORDER BY y RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING)
+       / (SELECT count(*) FROM totals t WHERE t.y BETWEEN uses.y - 3 AND uses.y + 3) AS smoothed
+FROM uses
+"""
