@@ -84,3 +84,11 @@ def test_whole_buckets_can_be_compared(spark):
     work_root(spark)
     texts = _family(60, [9, 10, 11, 12], 7)
     assert _found(spark, texts, exhaustive=True) == _components(texts)
+
+
+def test_every_link_is_found_among_many_near_misses(spark):
+    """Pairs just above the limit, each in a crowd of texts just below it."""
+    work_root(spark)
+    texts = _family(400, [9], 3, twins=True)
+    want = _components(texts)
+    assert _found(spark, texts) == want != _found(spark, texts, exhaustive=False)
