@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tessera.llm.collocations import collocations
+from tessera.llm.collocations import collocations, common_words, numbered_windows, windows
 from tessera.session import work_root
 
 
@@ -53,3 +53,18 @@ def test_phrases_match_brute_force(spark, least, top):
     got = collocations(table, least, top=top)
     assert sorted(map(tuple, got.collect())) == sorted(brute(docs, least, top=top))
     assert collocations(table.limit(0), least).count() == 0
+
+
+def test_common_words_travel_as_numbers(spark):
+    work_root(spark)
+    text = "the Sea of wind " * 50 + "rare éa . " * 4
+    docs = spark.createDataFrame([("en", text), ("fr", text), ("fr", None)], "lang string, text string")
+    common = common_words(docs)
+    assert sorted(common) == ["of", "rare", "sea", "the", "wind", "éa"]
+    for words in (common, ["sea", "of"], []):
+        rows = numbered_windows(docs, 2, words).collect()
+        spelled = {w for r in rows for w in (r.w0, r.w1, r.w2, r.w3) if w}
+        assert spelled == set(common) - set(words)
+    found = {(r.lang, r.w0, r.w1, r.w2, r.w3): r.n for r in windows(docs, 2).collect()}
+    assert found["fr", "the", "sea", "of", "wind"] == 50
+    assert found["en", "wind", "the", "sea", "of"] == 49
