@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tessera.llm.collocations import collocations, common_words, numbered_windows, windows
+from tessera.llm.collocations import collocations, common_words, numbered_windows, phrase_counts, windows
 from tessera.session import work_root
 
 
@@ -68,3 +68,16 @@ def test_common_words_travel_as_numbers(spark):
     found = {(r.lang, r.w0, r.w1, r.w2, r.w3): r.n for r in windows(docs, 2).collect()}
     assert found["fr", "the", "sea", "of", "wind"] == 50
     assert found["en", "wind", "the", "sea", "of"] == 49
+
+
+def test_phrases_are_counted_before_they_are_spelled_out(spark):
+    work_root(spark)
+    docs = [("en", "the sea of wind. the sea"), ("en", "The sea of wind"), ("en", "the sea of wind"),
+            ("en", "of, the rare sea"), ("fr", "sea"), ("fr", None), ("fr", "")]
+    counts = phrase_counts(spark.createDataFrame(docs, "lang string, text string"), 3)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("MapInArrow")[0]
+    assert sorted(map(tuple, counts.collect())) == [
+        ("en", "", 0, 18), ("en", "of", 1, 4), ("en", "of wind", 2, 3), ("en", "sea", 1, 5), ("en", "sea of", 2, 3),
+        ("en", "sea of wind", 3, 3), ("en", "the", 1, 5), ("en", "the sea", 2, 4), ("en", "the sea of", 3, 3),
+        ("en", "the sea of wind", 4, 3), ("en", "wind", 1, 3), ("fr", "", 0, 1)]
