@@ -116,7 +116,8 @@ def clustering(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
 
     Each contact is kept by the end with fewer contacts, so even the list of a
     node that everyone follows is short (at most the root of twice the number
-    of contacts), and a triangle is found once, where two lists meet.
+    of contacts), and a triangle is found once, where two lists meet.  Lists are
+    in order of contacts, so only what comes after a contact can be in its list.
     """
     work_root(edges.sparkSession)
     a, b = F.col(src), F.col(dst)
@@ -125,11 +126,12 @@ def clustering(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     contacts = node_degree(pairs, "a", "b")
     rank = lambda end: contacts.select(F.col("node").alias(end), F.struct("degree", "node").alias(f"rank_{end}"))
     ranked = pairs.join(rank("a"), "a").join(rank("b"), "b")
-    near = (ranked.select(F.least("rank_a", "rank_b")["node"].alias("a"), F.greatest("rank_a", "rank_b")["node"].alias("b"))
-            .groupBy("a").agg(F.collect_list("b").alias("near")).checkpoint())
-    met = (near.select("a", "near", F.explode("near").alias("b"))
+    near = (ranked.select(F.least("rank_a", "rank_b")["node"].alias("a"), F.greatest("rank_a", "rank_b").alias("b"))
+            .groupBy("a").agg(F.sort_array(F.collect_list("b"))["node"].alias("near")).checkpoint())
+    met = (near.select("a", "near", F.posexplode("near").alias("at", "b")).filter(F.col("at") + 1 < F.size("near"))
+           .select("a", "b", F.slice("near", F.col("at") + 2, F.size("near")).alias("later"))
            .join(near.select(F.col("a").alias("b"), F.col("near").alias("far")), "b")
-           .select("a", "b", F.array_intersect("near", "far").alias("both")).filter(F.size("both") > 0))
+           .select("a", "b", F.array_intersect("later", "far").alias("both")).filter(F.size("both") > 0))
     part = lambda node, n: F.struct(node.alias("node"), n.cast("long").alias("n"))
     corners = F.concat(F.array(part(F.col("a"), F.size("both")), part(F.col("b"), F.size("both"))),
                        F.transform("both", lambda c: part(c, F.lit(1))))

@@ -2,6 +2,8 @@
 SQL, and small rows made up for the tests."""
 
 import os
+import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +45,21 @@ def test_clustering_of_a_square_with_one_diagonal(spark):
     assert got == {1: (4, 2, 2 / 6), 2: (2, 1, 1.0), 3: (3, 2, 2 / 3), 4: (2, 1, 1.0), 5: (0, 0, None), 6: (1, 0, None)}
 
 
+def test_clustering_around_a_hub_sends_only_later_contacts(spark):
+    rng = random.Random(3)
+    edges = [(0, i) for i in range(60)] + [(rng.randrange(60), rng.randrange(60)) for _ in range(400)]
+    edges += edges[:30] + [(None, 4), (70, None), (71, 71)]
+    near = {node: set() for edge in edges for node in edge}
+    for a, b in edges:
+        if None not in (a, b) and a != b:
+            near[a].add(b)
+            near[b].add(a)
+    want = {a: (len(bs), sum(c in near[b] for b, c in combinations(bs, 2))) for a, bs in near.items()}
+    found = clustering(spark.createDataFrame(edges, "src long, dst long"))
+    assert {r.account: (r.contacts, r.triangles) for r in found.collect()} == want
+    assert "slice(near" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_smoothed_shares_skip_years_without_text(spark):
     rows = [("a b", "1900", 1, 1), ("c d", "1900", 3, 1), ("c d", "1902", 5, 1), ("a b", "1950", 2, 1)]
     got = {(r.bigram, r.year): (r.share, r.smoothed) for r in year_shares(
