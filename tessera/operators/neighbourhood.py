follow_suggestions: count and rank suggestions where their account's paths meet

Symptom: Suggesting accounts wrote 128 MB of shuffle for 1,000,000 follows.
Evidence: 96 MB of it were two-edge paths sent twice, once to be counted by both ends and once more to be ranked by account.
Fix: Paths now go straight to the task of their account, which counts and ranks them. The 1000 accounts with the most paths are still counted by both ends first, so none of them fills one task.
Effect: at 1 GB of input CPU 513 -> 484 s, shuffle 1.21 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 1007 -> 1409 MB; at 6 GB of input CPU 1762 -> 1244 s, shuffle 6.97 -> 6.10 GB, spill 2.68 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 43 -> 13 s, peak JVM execution memory of a task 1778 -> 1678 MB; with hot keys, at 1 GB of input CPU 366 -> 351 s, shuffle 0.79 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 789 -> 772 MB.

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tessera.session import work_root
 
+#: So many accounts have their suggestions counted by more than one task.
+BUSIEST = 1000
+
 
 def _first_n(edges: DataFrame, root, n: int, inbound: bool) -> DataFrame:
     key, other = ("dst", "src") if inbound else ("src", "dst")
@@ -88,16 +91,30 @@ def suggestions(edges: DataFrame, n: int = 10) -> DataFrame:
     """``(account, rank, suggestion, shared)``: up to ``n`` accounts that
     most of the accounts one follows follow, and one does not yet.
 
-    Paths of two edges are counted by their ends; a much followed account in
-    the middle is a large join key, which adaptive execution splits.
+    Paths of two edges go to the task of the account they start from, which
+    counts and ranks their ends.  The ``BUSIEST`` accounts, with the most paths,
+    would be too much for one task: theirs are counted by both ends first.
+    A much followed account in the middle is a large join key, which adaptive
+    execution splits; it can only do so between tables that are not summed on
+    their way into the join.
     """
-    pairs = edges.select("src", "dst").filter("src != dst").distinct()
+    work_root(edges.sparkSession)
+    pairs = edges.select("src", "dst").filter("src != dst").distinct().checkpoint()
     first = pairs.select(F.col("src").alias("account"), F.col("dst").alias("middle"))
     second = pairs.select(F.col("src").alias("middle"), F.col("dst").alias("suggestion"))
-    shared = (first.join(second, "middle").filter("account != suggestion")
-              .groupBy("account", "suggestion").agg(F.count(F.lit(1)).alias("shared")))
-    known = pairs.select(F.col("src").alias("account"), F.col("dst").alias("suggestion"))
-    new = shared.join(known, ["account", "suggestion"], "left_anti")
+    paths = (first.join(second.groupBy("middle").count().checkpoint(), "middle")
+             .groupBy("account").agg(F.sum("count").alias("paths")))
+    busy = F.broadcast(paths.orderBy(F.desc("paths"), "account").limit(BUSIEST).select("account").checkpoint())
     order = Window.partitionBy("account").orderBy(F.desc("shared"), "suggestion")
-    return new.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n).select(
-        "account", "rank", "suggestion", "shared")
+
+    def ranked(follows: DataFrame, *together: str) -> DataFrame:
+        known = follows.select("account", F.col("middle").alias("suggestion"), F.lit(True).alias("known"))
+        ends = (follows.join(second, "middle").filter("account != suggestion")
+                .select("account", "suggestion", F.lit(False).alias("known")))
+        new = (ends.unionByName(known).repartition(*together).groupBy("account", "suggestion")
+               .agg(F.count(F.lit(1)).alias("shared"), F.max("known").alias("known")).filter("not known"))
+        return new.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n).select(
+            "account", "rank", "suggestion", "shared")
+
+    return ranked(first.join(busy, "account", "left_anti"), "account").unionByName(
+        ranked(first.join(busy, "account", "left_semi"), "account", "suggestion"))

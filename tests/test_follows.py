@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -193,3 +194,24 @@ def test_record_abort_removes_only_its_own_files(scratch):
             f.write("x" * 16)
     B._Writer({"path": scratch}, dtype).abort([B._Written(0, "part-0-a.bin", 16), None])
     assert os.listdir(scratch) == ["keep.txt"]
+
+
+@pytest.mark.parametrize("busiest", [2, 1000])
+def test_suggestions_around_busy_accounts(spark, monkeypatch, busiest):
+    monkeypatch.setattr(NB, "BUSIEST", busiest)
+    # Account 0 follows nearly everyone; rows repeat, and some lack an end.
+    rows = [(0, i) for i in range(1, 35)] + [(i * 7 % 40, i * i % 37) for i in range(150)]
+    rows += rows[:20] + [(None, 3), (3, None), (5, 5)]
+    follows = {}
+    for a, b in rows:
+        if None not in (a, b) and a != b:
+            follows.setdefault(a, set()).add(b)
+    want = []
+    for a, near in follows.items():
+        shared = Counter(c for b in near for c in follows.get(b, ()) if c != a and c not in near)
+        best = sorted(shared.items(), key=lambda found: (-found[1], found[0]))[:4]
+        want += [(a, rank, c, k) for rank, (c, k) in enumerate(best, 1)]
+    got = NB.suggestions(spark.createDataFrame(rows, "src long, dst long"), 4)
+    assert got._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 2
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    assert NB.suggestions(spark.createDataFrame([], "src long, dst long")).count() == 0
